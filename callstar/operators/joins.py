@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every task; beyond this a shuffle join
+# (with adaptive skew splitting) is used instead.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting that it fits.
+
+    Call it on materialised (checkpointed or generated) tables so the count
+    is cheap.  Above the limit the frame is returned unhinted and Spark
+    plans a sort-merge join, splitting skewed partitions at run time.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

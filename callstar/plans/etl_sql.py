@@ -64,8 +64,8 @@ CLEANED_CALLS_SQL = CLEANED_CTE + "SELECT * FROM cleaned"
 VALIDATED_CALLS_SQL = CLEANED_CTE + "SELECT * FROM validated"
 ENRICHED_CALLS_SQL = CLEANED_CTE + "SELECT * FROM enriched"
 VALIDATION_SUMMARY_SQL = CLEANED_CTE + """
-SELECT count(*) AS total_rows, count_if(phone_valid) AS valid_phones,
-       count_if(NOT phone_valid) AS invalid_phones, count_if(signal_valid = false) AS invalid_signals
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE phone_valid) AS valid_phones,
+       count(*) FILTER (WHERE NOT phone_valid) AS invalid_phones, count(*) FILTER (WHERE signal_valid = false) AS invalid_signals
 FROM validated"""
 SIGNAL_MEDIAN_SQL = CLEANED_CTE + """
 SELECT (SELECT m FROM signal_median) AS median_signal, count(signal_strength_dbm) AS non_null_signals FROM keyed"""

@@ -47,9 +47,10 @@ def calls_of_customer(calls: DataFrame, customer: str = DEFAULT_CUSTOMER,
 # Star reports -------------------------------------------------------------------
 
 
-def _with_dates(star: Star, date_filter=None) -> DataFrame:
+def _with_dates(star: Star, keys, date_filter=None) -> DataFrame:
+    """Facts with the wanted keys joined to the (broadcast, 366-row) date dimension."""
     dates = star.date if date_filter is None else star.date.where(date_filter)
-    return star.fact.join(F.broadcast(dates), "date_sk")
+    return star.facts(keys).join(F.broadcast(dates), "date_sk")
 
 
 def top_customers(star: Star, month: int = 4, k: int = 10) -> DataFrame:
@@ -57,7 +58,7 @@ def top_customers(star: Star, month: int = 4, k: int = 10) -> DataFrame:
 
     Revenue ranks descending with nulls first, ties by customer id.
     """
-    facts = _with_dates(star, F.col("month_num") == month)
+    facts = _with_dates(star, ["customer_sk"], F.col("month_num") == month)
     customers = broadcast_if_small(star.customer.select("customer_sk", "customer_id"))
     agg = facts.join(customers, "customer_sk").groupBy("customer_id", "month_name").agg(
         F.count("*").alias("calls"), money_sum(F.col("revenue_naira")).alias("revenue")
@@ -72,7 +73,7 @@ def top_customers_by_month(star: Star, k: int = 10) -> DataFrame:
     before the shuffle.
     """
     customers = broadcast_if_small(star.customer.select("customer_sk", "customer_id"))
-    agg = _with_dates(star).join(customers, "customer_sk").groupBy("month_num", "month_name", "customer_id").agg(
+    agg = _with_dates(star, ["customer_sk"]).join(customers, "customer_sk").groupBy("month_num", "month_name", "customer_id").agg(
         F.count("*").alias("calls"), money_sum(F.col("revenue_naira")).alias("revenue")
     )
     w = Window.partitionBy("month_num").orderBy(F.col("revenue").desc_nulls_first(), F.col("customer_id").asc())
@@ -82,7 +83,8 @@ def top_customers_by_month(star: Star, k: int = 10) -> DataFrame:
 
 def daily_traffic(star: Star) -> DataFrame:
     """Per day and call type: calls, successful calls, duration, data, revenue."""
-    facts = _with_dates(star).join(broadcast_if_small(star.call_type.select("call_type_sk", "call_type")), "call_type_sk")
+    facts = _with_dates(star, ["call_type_sk"]).join(
+        broadcast_if_small(star.call_type.select("call_type_sk", "call_type")), "call_type_sk")
     return facts.groupBy("full_date", "call_type").agg(
         F.count("*").alias("calls"),
         F.count_if(F.col("call_success")).alias("successful_calls"),
@@ -95,7 +97,7 @@ def daily_traffic(star: Star) -> DataFrame:
 def network_monthly_revenue(star: Star) -> DataFrame:
     """Monthly revenue per network type and its share of the month."""
     nets = broadcast_if_small(star.network_type.select("network_type_sk", "network_type"))
-    agg = _with_dates(star).join(nets, "network_type_sk").groupBy("month_num", "network_type").agg(
+    agg = _with_dates(star, ["network_type_sk"]).join(nets, "network_type_sk").groupBy("month_num", "network_type").agg(
         F.count("*").alias("calls"), F.sum(exact_money(F.col("revenue_naira"))).alias("_rev")
     )
     total = F.sum("_rev").over(Window.partitionBy("month_num"))
@@ -107,7 +109,7 @@ def network_monthly_revenue(star: Star) -> DataFrame:
 
 def hourly_traffic_by_period(star: Star) -> DataFrame:
     """Calls, revenue and mean duration per period of day and business hours."""
-    facts = star.fact.join(F.broadcast(star.time), "time_sk")
+    facts = star.facts([]).join(F.broadcast(star.time), "time_sk")
     return facts.groupBy("time_period", "is_business_hours").agg(
         F.count("*").alias("calls"),
         money_sum(F.col("revenue_naira")).alias("revenue"),
@@ -117,7 +119,8 @@ def hourly_traffic_by_period(star: Star) -> DataFrame:
 
 def weekend_usage(star: Star) -> DataFrame:
     """Weekday against weekend usage per call type."""
-    facts = _with_dates(star).join(broadcast_if_small(star.call_type.select("call_type_sk", "call_type")), "call_type_sk")
+    facts = _with_dates(star, ["call_type_sk"]).join(
+        broadcast_if_small(star.call_type.select("call_type_sk", "call_type")), "call_type_sk")
     agg = facts.groupBy("is_weekend", "call_type").agg(
         F.count("*").alias("calls"),
         F.count_distinct("date_sk").alias("days"),

@@ -54,30 +54,87 @@ class Calendar:
         return (ts >= F.lit(self.start)) & (ts < F.lit(self.end + dt.timedelta(days=1)))
 
 
-@dataclass
 class Star:
-    """The eight warehouse tables."""
+    """The eight warehouse tables over one kept copy of the enriched calls.
 
-    call_type: DataFrame
-    network_type: DataFrame
-    customer: DataFrame
-    tower: DataFrame
-    phone: DataFrame
-    time: DataFrame
-    date: DataFrame
-    fact: DataFrame
+    Tables are built on first use, so a report that needs two dimensions
+    does not build all seven.  ``facts(keys)`` gives the fact rows with only
+    the named keys looked up and without the call sequence number, which
+    reports never read and which costs a range shuffle of the whole fact.
+    """
+
+    def __init__(self, calls: DataFrame, calendar: "Calendar" = None, as_of: dt.datetime | None = None,
+                 tables: dict[str, DataFrame] | None = None):
+        self.calls = calls
+        self.calendar = calendar or Calendar()
+        self.as_of = as_of
+        self._tables = dict(tables or {})
+
+    @classmethod
+    def from_tables(cls, tables: dict[str, DataFrame]) -> "Star":
+        """A star over already stored tables (keys as in ``TABLE_NAMES``)."""
+        return cls(None, tables=tables)
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = build()
+        return self._tables[name]
+
+    @property
+    def call_type(self) -> DataFrame:
+        return self._get("dim.call_type", lambda: dim_call_type(self.calls))
+
+    @property
+    def network_type(self) -> DataFrame:
+        return self._get("dim.network_type", lambda: dim_network_type(self.calls))
+
+    @property
+    def customer(self) -> DataFrame:
+        return self._get("dim.customer", lambda: dim_customer(self.calls, self.as_of))
+
+    @property
+    def tower(self) -> DataFrame:
+        return self._get("dim.tower", lambda: dim_tower(self.calls))
+
+    @property
+    def phone(self) -> DataFrame:
+        return self._get("dim.phone", lambda: dim_phone(self.calls))
+
+    @property
+    def time(self) -> DataFrame:
+        return self._get("dim.time", lambda: dim_time(self.calls.sparkSession))
+
+    @property
+    def date(self) -> DataFrame:
+        return self._get("dim.date", lambda: dim_date(self.calls.sparkSession, self.calendar, self.as_of))
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._get("fact.call_details", lambda: fact_call_details(self.facts(LOOKUP_KEYS)))
+
+    def dims(self, keys) -> dict[str, DataFrame]:
+        return {k: getattr(self, LOOKUPS[k][0]) for k in keys}
+
+    def facts(self, keys=()) -> DataFrame:
+        """Fact rows (no ``call_sk``) with the given lookup keys resolved."""
+        if "fact.call_details" in self._tables:
+            return self._tables["fact.call_details"]
+        return fact_rows_with_keys(self.calls, self.dims(keys), self.calendar, keys)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim.call_type": self.call_type,
-            "dim.network_type": self.network_type,
-            "dim.customer": self.customer,
-            "dim.tower": self.tower,
-            "dim.phone": self.phone,
-            "dim.time": self.time,
-            "dim.date": self.date,
-            "fact.call_details": self.fact,
-        }
+        return {name: getattr(self, attr) for name, attr in TABLE_ATTRS.items()}
+
+
+TABLE_ATTRS = {
+    "dim.call_type": "call_type",
+    "dim.network_type": "network_type",
+    "dim.customer": "customer",
+    "dim.tower": "tower",
+    "dim.phone": "phone",
+    "dim.time": "time",
+    "dim.date": "date",
+    "fact.call_details": "fact",
+}
 
 
 # Dimensions -----------------------------------------------------------------
@@ -211,32 +268,39 @@ def dim_date(spark: SparkSession, calendar: Calendar = Calendar(), as_of: dt.dat
 # Fact -------------------------------------------------------------------------
 
 
-def fact_rows_with_keys(calls: DataFrame, dims: dict[str, DataFrame], calendar: Calendar = Calendar()) -> DataFrame:
+# Lookup key -> (dimension attribute, fact column, dimension column).
+LOOKUPS = {
+    "customer_sk": ("customer", "customer_id", "customer_id"),
+    "call_type_sk": ("call_type", "call_type", "call_type"),
+    "network_type_sk": ("network_type", "network_type", "network_type"),
+    "phone_sk": ("phone", "phone_number", "phone_number"),
+    "tower_sk": ("tower", "_tower", "tower_id"),
+}
+LOOKUP_KEYS = tuple(LOOKUPS)
+
+
+def fact_rows_with_keys(calls: DataFrame, dims: dict[str, DataFrame], calendar: Calendar = Calendar(),
+                        keys=LOOKUP_KEYS) -> DataFrame:
     """Calls with a customer inside the calendar, looked up in each dimension.
 
-    Natural columns are kept next to the keys.  A null tower is looked up as
-    ``UNKNOWN``; ``INVALID…`` towers match nothing and get a null key.  The
-    date and hour keys are computed: the date dimension covers every
+    ``dims`` maps each wanted key (``customer_sk`` ...) to its dimension.
+    Natural columns are kept next to the keys.  A null tower is looked up
+    as ``UNKNOWN``; ``INVALID…`` towers match nothing and get a null key.
+    The date and hour keys are computed: the date dimension covers every
     calendar day and the time dimension every hour, so the lookup is the
-    calendar filter itself.  Small dimensions are broadcast after a row
-    count; customers and phones, which grow with the data, are broadcast
-    only while they fit, else joined by shuffle with adaptive skew splits.
+    calendar filter itself.  Dimensions are broadcast after a row count;
+    customers and phones, which grow with the data, are broadcast only
+    while they fit, else joined by shuffle with adaptive skew splits.
     """
     ts = F.col("call_timestamp")
     rows = calls.where(F.col("customer_id").isNotNull() & calendar.contains(ts)).withColumns(
         {"date_sk": date_key(ts), "time_sk": F.hour(ts).cast("int"),
          "_tower": F.coalesce(F.col("tower_id"), F.lit(UNKNOWN_TOWER))}
     )
-
-    def lookup(df, dim, left_col, right_col, key):
-        small = broadcast_if_small(dim.select(F.col(right_col).alias(left_col), key))
-        return df.join(small, left_col, "left")
-
-    rows = lookup(rows, dims["customer"], "customer_id", "customer_id", "customer_sk")
-    rows = lookup(rows, dims["call_type"], "call_type", "call_type", "call_type_sk")
-    rows = lookup(rows, dims["network_type"], "network_type", "network_type", "network_type_sk")
-    rows = lookup(rows, dims["phone"], "phone_number", "phone_number", "phone_sk")
-    rows = lookup(rows, dims["tower"], "_tower", "tower_id", "tower_sk")
+    for key in keys:
+        _, left_col, right_col = LOOKUPS[key]
+        small = broadcast_if_small(dims[key].select(F.col(right_col).alias(left_col), key))
+        rows = rows.join(small, left_col, "left")
     return rows.drop("_tower")
 
 
@@ -250,21 +314,8 @@ def fact_call_details(keyed_rows: DataFrame) -> DataFrame:
 
 
 def build_star(calls: DataFrame, calendar: Calendar = Calendar(), as_of: dt.datetime | None = None) -> Star:
-    """All eight tables from one kept copy of the enriched calls."""
-    spark = calls.sparkSession
-    kept = calls.persist(StorageLevel.MEMORY_AND_DISK)
-    dims = {
-        "call_type": dim_call_type(kept),
-        "network_type": dim_network_type(kept),
-        "customer": dim_customer(kept, as_of),
-        "tower": dim_tower(kept),
-        "phone": dim_phone(kept),
-    }
-    fact = fact_call_details(fact_rows_with_keys(kept, dims, calendar))
-    return Star(
-        dims["call_type"], dims["network_type"], dims["customer"], dims["tower"], dims["phone"],
-        dim_time(spark), dim_date(spark, calendar, as_of), fact,
-    )
+    """The star over one kept (memory, spilling to disk) copy of the enriched calls."""
+    return Star(calls.persist(StorageLevel.MEMORY_AND_DISK), calendar, as_of)
 
 
 # Audits -------------------------------------------------------------------------
@@ -385,12 +436,8 @@ def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed tower ids whose fact rows get no tower key."""
-    calls = etl.enriched_calls(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    dims = {
-        "call_type": dim_call_type(calls), "network_type": dim_network_type(calls),
-        "customer": dim_customer(calls), "tower": dim_tower(calls), "phone": dim_phone(calls),
-    }
-    rows = fact_rows_with_keys(calls, dims)
+    star = star_from_tables(spark, tables_dir)[1]
+    rows = star.facts(["tower_sk"])
     return rows.where(F.col("tower_sk").isNull()).groupBy("tower_id").agg(F.count("*").alias("fact_rows"))
 
 
@@ -421,7 +468,7 @@ def warehouse_build(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     calls, star = star_from_tables(spark, tables_dir)
     target = warehouse_dir or scratch_path(spark, "warehouse")
     publish_star(spark, star, target)
-    stored = Star(*[spark.table(n) for n in star.tables()])
+    stored = Star.from_tables({n: spark.table(n) for n in TABLE_ATTRS})
     bad_keys = primary_key_audit(calls, stored).where(F.col("table_name") != "call_detail_records")
     problems = (
         bad_keys.count(),

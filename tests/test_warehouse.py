@@ -92,8 +92,9 @@ def test_audits_clean_build(built):
 def test_audits_find_planted_violations(spark, built):
     calls, star = built
     dup = star.customer.unionByName(star.customer.limit(1))
-    planted = warehouse.Star(star.call_type, star.network_type, dup, star.tower, star.phone, star.time,
-                             star.date, star.fact)
+    tables = dict(star.tables())
+    tables["dim.customer"] = dup
+    planted = warehouse.Star.from_tables(tables)
     pk = warehouse.primary_key_audit(calls, planted)
     assert pk.where(F.col("table_name") == "dim.customer").count() == 1
     orphan_fact = star.fact.where(F.col("call_sk") == 1).withColumn("customer_sk", F.col("customer_sk") + 10**9)

@@ -115,11 +115,17 @@ class Star:
     def dims(self, keys) -> dict[str, DataFrame]:
         return {k: getattr(self, LOOKUPS[k][0]) for k in keys}
 
-    def facts(self, keys=()) -> DataFrame:
-        """Fact rows (no ``call_sk``) with the given lookup keys resolved."""
-        if "fact.call_details" in self._tables:
+    def facts(self, keys=(), keep_natural: bool = False) -> DataFrame:
+        """Fact rows (no ``call_sk``) with the given lookup keys resolved.
+
+        With ``keep_natural`` the landed natural columns stay beside the keys.
+        """
+        if "fact.call_details" in self._tables and not keep_natural:
             return self._tables["fact.call_details"]
-        return fact_rows_with_keys(self.calls, self.dims(keys), self.calendar, keys)
+        rows = fact_rows_with_keys(self.calls, self.dims(keys), self.calendar, keys)
+        if keep_natural:
+            return rows
+        return rows.select([c for c in FACT_COLUMNS[1:] if c in rows.columns])
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, attr) for name, attr in TABLE_ATTRS.items()}
@@ -437,7 +443,7 @@ def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed tower ids whose fact rows get no tower key."""
     star = star_from_tables(spark, tables_dir)[1]
-    rows = star.facts(["tower_sk"])
+    rows = star.facts(["tower_sk"], keep_natural=True)
     return rows.where(F.col("tower_sk").isNull()).groupBy("tower_id").agg(F.count("*").alias("fact_rows"))
 
 

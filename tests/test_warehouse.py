@@ -49,6 +49,8 @@ def test_tables_match_sql(built, sf001, attr, sql, drop):
 )
 def test_star_reports(built, sf001, report, sql):
     assert_same(report(built[1]), sf001, sql)
+    fresh = warehouse.build_star(built[0], as_of=AS_OF)
+    assert_same(report(fresh), sf001, sql)
 
 
 def test_tier_summary(built, sf001):

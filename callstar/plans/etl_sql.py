@@ -73,3 +73,10 @@ REVENUE_THRESHOLD_SQL = CLEANED_CTE + """
 SELECT (SELECT t FROM revenue_cut) AS threshold, (SELECT n FROM revenue_cut) AS revenue_rows,
        count_if(revenue_naira > (SELECT t FROM revenue_cut)) AS high_value_calls
 FROM validated"""
+
+# The enriched rows as a CSV folder reads them back: empty text becomes null.
+CSV_READ_BACK_SQL = CLEANED_CTE + """
+SELECT * REPLACE (
+  nullif(call_id, '') AS call_id, nullif(customer_id, '') AS customer_id, nullif(phone_number, '') AS phone_number,
+  nullif(tower_id, '') AS tower_id, nullif(call_type, '') AS call_type, nullif(network_type, '') AS network_type)
+FROM enriched"""

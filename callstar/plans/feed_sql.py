@@ -106,3 +106,28 @@ FEED_CALL_ID_CONFLICTS_SQL = FEED_CTE + f"""
 )
 SELECT call_id, count(*) AS versions, sum(n) AS rows, min(a0) AS first_arrived, max(a1) AS last_arrived
 FROM contents GROUP BY call_id HAVING count(*) > 1"""
+
+FEED_STREAM_INGEST_SQL = FEED_CTE + f"""
+SELECT file_name, line_no, arrived_at, {_RAW} FROM scanned WHERE call_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY arrived_at DESC, file_name DESC, line_no DESC) = 1"""
+
+TOWER_HOURLY_STREAM_SQL = FEED_CTE + f"""
+, latest AS (
+  SELECT * FROM scanned WHERE call_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY arrived_at DESC, file_name DESC, line_no DESC) = 1
+), timed AS (SELECT *, {_PARSED_TS} AS ts FROM latest)
+SELECT tower_id, date_trunc('hour', ts) AS window_start, count(*) AS calls,
+       CAST(sum(CAST(revenue_naira AS DECIMAL(20,6))) AS DOUBLE) AS revenue
+FROM timed WHERE ts IS NOT NULL GROUP BY tower_id, date_trunc('hour', ts)"""
+
+FEED_DAILY_LOAD_SQL = FEED_CTE + """
+, files AS (SELECT file_name, min(arrived_at) AS arrived_at FROM cdr_feed_lines GROUP BY file_name)
+, loaded AS (SELECT file_name, count(*) AS n FROM scanned GROUP BY file_name)
+, held AS (SELECT file_name, count(*) AS n FROM shaped WHERE NOT is_empty AND (NOT file_ok OR NOT well_formed)
+           GROUP BY file_name)
+SELECT f.file_name, f.arrived_at,
+       CASE WHEN coalesce(len(list_filter(""" + _REQUIRED + """,
+                 lambda n: NOT list_contains(coalesce(h.header, []), n))) = 0, false) THEN 'loaded' ELSE 'rejected' END
+         AS status,
+       coalesce(l.n, 0) AS rows_loaded, coalesce(q.n, 0) AS lines_quarantined
+FROM files f LEFT JOIN headers h USING (file_name) LEFT JOIN loaded l USING (file_name) LEFT JOIN held q USING (file_name)"""

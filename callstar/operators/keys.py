@@ -10,27 +10,44 @@ partition reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callstar.session import cut_lineage, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+# Tables up to this many rows are numbered by one ordered window in a single
+# task; larger ones take the range-partitioned path.
+DIRECT_ROW_LIMIT = 1_000_000
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def number_rows(df: DataFrame, order_by, name: str, partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order_by, name: str, partitions: int | None = None,
+                direct_limit: int = DIRECT_ROW_LIMIT) -> DataFrame:
     """Append ``name`` (bigint 1..N) following the total order ``order_by``.
 
     Rows equal in every ordering column take consecutive numbers in an
-    unspecified order.  The result is checkpointed, so numbers stay fixed
-    if executors are lost and the plan is recomputed.
+    unspecified order.  The input is kept (memory, spilling to disk) and
+    counted first: a table within ``direct_limit`` rows is numbered by an
+    ordered window in one task; a larger one is range-partitioned and
+    checkpointed, so numbers stay fixed if executors are lost and the plan
+    is recomputed.
     """
-    spark = df.sparkSession
     order = _cols(order_by)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= direct_limit:
+        return kept.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return _ranged_numbers(kept, order, name, partitions)
+
+
+def _ranged_numbers(df: DataFrame, order: list[Column], name: str, partitions: int | None) -> DataFrame:
+    """Range partitions, a checkpoint, then per-partition offsets."""
+    spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     ranged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     part = F.spark_partition_id()

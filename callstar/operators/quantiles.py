@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from callstar.session import cut_lineage, shuffle_partitions
 
+# Up to this many distinct values, one task merges the value counts with
+# Spark's exact ``percentile`` (frequency-weighted); beyond it the counts
+# are range-partitioned and only the partitions holding the ranks are read.
+DIRECT_DISTINCT_LIMIT = 1_000_000
+
 
 def _ranks(n: int, probs) -> list[tuple[int, int, float]]:
     """Zero-based ranks to interpolate between for each probability."""
@@ -27,7 +32,8 @@ def _ranks(n: int, probs) -> list[tuple[int, int, float]]:
     return out
 
 
-def exact_quantiles(df: DataFrame, column: str, probs) -> tuple[list[float | None], int]:
+def exact_quantiles(df: DataFrame, column: str, probs,
+                    direct_limit: int = DIRECT_DISTINCT_LIMIT) -> tuple[list[float | None], int]:
     """Quantiles of the non-null values of ``column`` with linear interpolation.
 
     For sorted values v0..v(n-1) and probability p, with h = p(n-1), the
@@ -37,7 +43,21 @@ def exact_quantiles(df: DataFrame, column: str, probs) -> tuple[list[float | Non
     """
     spark = df.sparkSession
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = values.groupBy("v").agg(F.count("*").alias("c"))
+    counts = values.groupBy("v").agg(F.count("*").alias("c")).persist()
+    try:
+        shape = counts.agg(F.count("*").alias("d"), F.sum("c").alias("n")).first()
+        if shape["d"] == 0:
+            return [None] * len(probs), 0
+        if shape["d"] <= direct_limit:
+            got = counts.agg(F.percentile(F.col("v"), list(probs), F.col("c")).alias("q")).first()["q"]
+            return list(got), int(shape["n"])
+        return _ranged_quantiles(spark, counts, probs)
+    finally:
+        counts.unpersist()
+
+
+def _ranged_quantiles(spark, counts: DataFrame, probs) -> tuple[list[float | None], int]:
+    """The distributed path: range-partitioned value counts, read where the ranks fall."""
     parts = shuffle_partitions(spark)
     ranged = cut_lineage(
         counts.repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id())

@@ -101,7 +101,7 @@ def network_monthly_revenue(star: Star) -> DataFrame:
         F.count("*").alias("calls"), F.sum(exact_money(F.col("revenue_naira"))).alias("_rev")
     )
     total = F.sum("_rev").over(Window.partitionBy("month_num"))
-    share = F.when((total != 0) & F.col("_rev").isNotNull(), (F.col("_rev") / total).cast("double"))
+    share = F.when((total != 0) & F.col("_rev").isNotNull(), F.col("_rev").cast("double") / total.cast("double"))
     return agg.select(
         "month_num", "network_type", "calls", F.col("_rev").cast("double").alias("revenue"), share.alias("revenue_share")
     )
@@ -142,7 +142,7 @@ def tier_summary(customers: DataFrame) -> DataFrame:
     )
     return agg.select(
         "customer_type", "customers", "calls", F.col("_rev").cast("double").alias("revenue"),
-        (F.col("_rev") / F.col("calls")).cast("double").alias("revenue_per_call"),
+        (F.col("_rev").cast("double") / F.col("calls")).alias("revenue_per_call"),
     )
 
 
@@ -154,7 +154,7 @@ def customer_monthly_usage(calls: DataFrame) -> DataFrame:
     rows = calls.where(F.col("customer_id").isNotNull())
     return rows.groupBy("customer_id", year_month(F.col("call_timestamp")).alias("month")).agg(
         F.count("*").alias("calls"),
-        (F.sum(exact_money(F.col("call_duration_seconds"))) / 60).cast("double").alias("minutes"),
+        (F.sum(exact_money(F.col("call_duration_seconds"))).cast("double") / 60).alias("minutes"),
         money_sum(F.col("data_usage_mb")).alias("data_mb"),
         money_sum(F.col("revenue_naira")).alias("revenue"),
     )

@@ -363,9 +363,10 @@ def publish_star(spark: SparkSession, star: Star, warehouse_dir: str) -> dict[st
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{warehouse_dir.rstrip('/')}/{ns}.db'")
     written = {}
     for name, df in star.tables().items():
+        writer = df.write
         if name == "fact.call_details":
-            df = laid_out_fact(df)
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+            writer = laid_out_fact(df).write.partitionBy("date_sk").option("maxRecordsPerFile", FACT_ROWS_PER_FILE)
+        writer.mode("overwrite").format("parquet").saveAsTable(name)
         written[name] = name
     return written
 
@@ -381,7 +382,10 @@ def laid_out_fact(fact: DataFrame) -> DataFrame:
     return fact.sortWithinPartitions("date_sk", *[k for k in DIMENSION_KEYS if k != "date_sk"])
 
 
-def write_fact_layout(fact: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:
+FACT_ROWS_PER_FILE = 5_000_000
+
+
+def write_fact_layout(fact: DataFrame, path: str, max_rows_per_file: int = FACT_ROWS_PER_FILE) -> None:
     """Write the fact partitioned by ``date_sk`` (one folder per day)."""
     (
         laid_out_fact(fact).write.mode("overwrite")

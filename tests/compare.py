@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -43,7 +43,11 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(row) -> str:
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
 
 
 def assert_same(spark_df, tables_dir: str, sql: str, rel: float = 1e-9) -> None:
@@ -65,7 +69,7 @@ def _close(a, b, rel) -> bool:
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-6):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
                 return False
         elif x != y:
             return False

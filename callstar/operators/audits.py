@@ -45,17 +45,27 @@ def check_foreign_keys(fact: DataFrame, relations: dict[str, DataFrame]) -> Data
     """Fact key values absent from their dimension; null keys pass.
 
     ``relations`` maps a fact column to the dimension holding the same-named
-    key.  Fact keys are counted first, so the anti join sees one row per
-    distinct value, never the whole fact.
+    key.  The fact is read once: its keys are unfolded into (column, value)
+    pairs and counted (map-side combined, so a hot key is one row per task),
+    then one anti join against all dimension keys finds the orphans.
     """
-    parts = []
-    for column, dim in relations.items():
-        used = fact.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("fact_rows"))
-        keys = broadcast_if_small(dim.select(column).distinct())
-        orphans = used.join(keys, column, "left_anti")
-        parts.append(
-            orphans.select(
-                F.lit(column).alias("key_column"), F.col(column).cast("bigint").alias("key_value"), "fact_rows"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    pairs = F.explode(
+        F.array(*[
+            F.struct(F.lit(c).alias("key_column"), F.col(c).cast("bigint").alias("key_value"))
+            for c in relations
+        ])
+    )
+    used = (
+        fact.select(pairs.alias("_p")).select("_p.*").where(F.col("key_value").isNotNull())
+        .groupBy("key_column", "key_value").agg(F.count("*").alias("fact_rows"))
+    )
+    keys = reduce(
+        DataFrame.unionByName,
+        [
+            dim.select(F.lit(c).alias("key_column"), F.col(c).cast("bigint").alias("key_value"))
+            for c, dim in relations.items()
+        ],
+    ).distinct()
+    return used.join(broadcast_if_small(keys), ["key_column", "key_value"], "left_anti").select(
+        "key_column", "key_value", "fact_rows"
+    )

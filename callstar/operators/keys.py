@@ -21,6 +21,7 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 # Tables up to this many rows are numbered by one ordered window in a single
 # task; larger ones take the range-partitioned path.
 DIRECT_ROW_LIMIT = 1_000_000
+SPREAD_ROWS = 50_000
 
 
 def _cols(cols) -> list[Column]:
@@ -40,8 +41,14 @@ def number_rows(df: DataFrame, order_by, name: str, partitions: int | None = Non
     """
     order = _cols(order_by)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= direct_limit:
-        return kept.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    rows = kept.count()
+    if rows <= direct_limit:
+        numbered = kept.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        if rows > SPREAD_ROWS:
+            # The window leaves one partition; spread it again in the same order
+            # so later joins and writes run in parallel, as on the ranged path.
+            numbered = numbered.repartitionByRange(partitions or shuffle_partitions(df.sparkSession), *order)
+        return numbered.persist(StorageLevel.MEMORY_AND_DISK)
     return _ranged_numbers(kept, order, name, partitions)
 
 

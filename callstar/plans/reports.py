@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callstar.functions import exact_money, money_sum, year_month
-from callstar.operators.joins import broadcast_if_small
 from callstar.plans import etl, warehouse
 from callstar.plans.warehouse import Star, folded_tower
 from callstar.sources.tables import read_landed, read_raw_records
@@ -47,20 +46,15 @@ def calls_of_customer(calls: DataFrame, customer: str = DEFAULT_CUSTOMER,
 # Star reports -------------------------------------------------------------------
 
 
-def _with_dates(star: Star, keys, date_filter=None) -> DataFrame:
-    """Facts with the wanted keys joined to the (broadcast, 366-row) date dimension."""
-    dates = star.date if date_filter is None else star.date.where(date_filter)
-    return star.facts(keys).join(F.broadcast(dates), "date_sk")
-
-
 def top_customers(star: Star, month: int = 4, k: int = 10) -> DataFrame:
     """The k customers with the highest revenue in one month (any year).
 
-    Revenue ranks descending with nulls first, ties by customer id.
+    Revenue ranks descending with nulls first, ties by customer id.  The
+    month filter sits on the 366-row date dimension, which is broadcast; on
+    a fact stored by day it prunes the day folders at run time.
     """
-    facts = _with_dates(star, ["customer_sk"], F.col("month_num") == month)
-    customers = broadcast_if_small(star.customer.select("customer_sk", "customer_id"))
-    agg = facts.join(customers, "customer_sk").groupBy("customer_id", "month_name").agg(
+    facts = star.facts_with({"date_sk": ["month_num", "month_name"], "customer_sk": ["customer_id"]})
+    agg = facts.where(F.col("month_num") == month).groupBy("customer_id", "month_name").agg(
         F.count("*").alias("calls"), money_sum(F.col("revenue_naira")).alias("revenue")
     )
     return agg.orderBy(F.col("revenue").desc_nulls_first(), F.col("customer_id").asc()).limit(k)
@@ -72,8 +66,8 @@ def top_customers_by_month(star: Star, k: int = 10) -> DataFrame:
     The rank filter lets Spark keep only k rows per month in each task
     before the shuffle.
     """
-    customers = broadcast_if_small(star.customer.select("customer_sk", "customer_id"))
-    agg = _with_dates(star, ["customer_sk"]).join(customers, "customer_sk").groupBy("month_num", "month_name", "customer_id").agg(
+    facts = star.facts_with({"date_sk": ["month_num", "month_name"], "customer_sk": ["customer_id"]})
+    agg = facts.groupBy("month_num", "month_name", "customer_id").agg(
         F.count("*").alias("calls"), money_sum(F.col("revenue_naira")).alias("revenue")
     )
     w = Window.partitionBy("month_num").orderBy(F.col("revenue").desc_nulls_first(), F.col("customer_id").asc())
@@ -83,8 +77,7 @@ def top_customers_by_month(star: Star, k: int = 10) -> DataFrame:
 
 def daily_traffic(star: Star) -> DataFrame:
     """Per day and call type: calls, successful calls, duration, data, revenue."""
-    facts = _with_dates(star, ["call_type_sk"]).join(
-        broadcast_if_small(star.call_type.select("call_type_sk", "call_type")), "call_type_sk")
+    facts = star.facts_with({"date_sk": ["full_date"], "call_type_sk": ["call_type"]})
     return facts.groupBy("full_date", "call_type").agg(
         F.count("*").alias("calls"),
         F.count_if(F.col("call_success")).alias("successful_calls"),
@@ -96,8 +89,8 @@ def daily_traffic(star: Star) -> DataFrame:
 
 def network_monthly_revenue(star: Star) -> DataFrame:
     """Monthly revenue per network type and its share of the month."""
-    nets = broadcast_if_small(star.network_type.select("network_type_sk", "network_type"))
-    agg = _with_dates(star, ["network_type_sk"]).join(nets, "network_type_sk").groupBy("month_num", "network_type").agg(
+    facts = star.facts_with({"date_sk": ["month_num"], "network_type_sk": ["network_type"]})
+    agg = facts.groupBy("month_num", "network_type").agg(
         F.count("*").alias("calls"), F.sum(exact_money(F.col("revenue_naira"))).alias("_rev")
     )
     total = F.sum("_rev").over(Window.partitionBy("month_num"))
@@ -109,7 +102,7 @@ def network_monthly_revenue(star: Star) -> DataFrame:
 
 def hourly_traffic_by_period(star: Star) -> DataFrame:
     """Calls, revenue and mean duration per period of day and business hours."""
-    facts = star.facts([]).join(F.broadcast(star.time), "time_sk")
+    facts = star.facts_with({"time_sk": ["time_period", "is_business_hours"]})
     return facts.groupBy("time_period", "is_business_hours").agg(
         F.count("*").alias("calls"),
         money_sum(F.col("revenue_naira")).alias("revenue"),
@@ -119,8 +112,7 @@ def hourly_traffic_by_period(star: Star) -> DataFrame:
 
 def weekend_usage(star: Star) -> DataFrame:
     """Weekday against weekend usage per call type."""
-    facts = _with_dates(star, ["call_type_sk"]).join(
-        broadcast_if_small(star.call_type.select("call_type_sk", "call_type")), "call_type_sk")
+    facts = star.facts_with({"date_sk": ["is_weekend"], "call_type_sk": ["call_type"]})
     agg = facts.groupBy("is_weekend", "call_type").agg(
         F.count("*").alias("calls"),
         F.count_distinct("date_sk").alias("days"),

@@ -130,6 +130,34 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, attr) for name, attr in TABLE_ATTRS.items()}
 
+    def facts_with(self, attrs: dict[str, list[str]]) -> DataFrame:
+        """Fact rows joined to the dimensions whose keys ``attrs`` names.
+
+        ``attrs`` maps a fact key (``customer_sk``, ``date_sk`` ...) to the
+        dimension columns wanted; facts whose key is null drop out, as in an
+        inner join.  Over a freshly built star the lookup by natural key
+        brings the attributes along, so each dimension is joined once;
+        over stored tables the fact joins each dimension on its key.
+        """
+        stored = self.calls is None or "fact.call_details" in self._tables
+        lookups = [k for k in attrs if k in LOOKUPS and not stored]
+        rows = self.facts(lookups, keep_natural=True) if lookups else self.facts([])
+        for key, cols in attrs.items():
+            if key in lookups:
+                _, natural, dim_col = LOOKUPS[key]
+                extra = [c for c in cols if c not in (dim_col, key)]
+                rows = rows.where(F.col(key).isNotNull())
+                if extra:
+                    dim = getattr(self, LOOKUPS[key][0]).select(key, *extra)
+                    rows = rows.join(broadcast_if_small(dim), key)
+                if dim_col in cols and natural != dim_col:
+                    rows = rows.withColumn(dim_col, F.col(natural))
+                continue
+            dim = getattr(self, DIMENSION_OF[key]).select(key, *[c for c in cols if c != key])
+            small = F.broadcast(dim) if key in BOUNDED_KEYS else broadcast_if_small(dim)
+            rows = rows.join(small, key)
+        return rows
+
 
 TABLE_ATTRS = {
     "dim.call_type": "call_type",
@@ -283,6 +311,9 @@ LOOKUPS = {
     "tower_sk": ("tower", "_tower", "tower_id"),
 }
 LOOKUP_KEYS = tuple(LOOKUPS)
+DIMENSION_OF = {**{k: v[0] for k, v in LOOKUPS.items()}, "date_sk": "date", "time_sk": "time"}
+# Keys of generated dimensions whose size the calendar fixes (366 days, 24 hours).
+BOUNDED_KEYS = ("date_sk", "time_sk")
 
 
 def fact_rows_with_keys(calls: DataFrame, dims: dict[str, DataFrame], calendar: Calendar = Calendar(),

@@ -13,7 +13,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callstar.functions import exact_money, money_sum, year_month
+from callstar.functions import (
+    exact_money,
+    money_sum,
+    normalize_phone,
+    parse_call_time,
+    phone_is_valid,
+    signal_is_valid,
+    to_flag,
+    year_month,
+)
 from callstar.plans import etl, warehouse
 from callstar.plans.warehouse import Star, folded_tower
 from callstar.sources.tables import read_landed, read_raw_records
@@ -297,3 +306,34 @@ def raw_call_id_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def landed_key_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_key_check(read_landed(spark, tables_dir).select(LANDED_NAMES))
+
+
+# Data quality trend -------------------------------------------------------------------
+
+
+def daily_data_quality(raw: DataFrame) -> DataFrame:
+    """Per call date of the raw batch: rows and the defects the batch job repairs or drops.
+
+    Rows whose call time does not parse are grouped under a null date, so
+    every raw row is counted once.  A daily view shows when a switch starts
+    sending bad phones, signals, flags or durations.
+    """
+    day = F.to_date(parse_call_time(F.col("call_timestamp")))
+    phone = normalize_phone(F.col("phone_number"))
+
+    def unreadable(c: str) -> Column:
+        return F.col(c).isNotNull() & to_flag(F.col(c)).isNull()
+
+    return raw.groupBy(day.alias("call_date")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("customer_id").isNull() | F.col("phone_number").isNull()).alias("missing_keys"),
+        F.count_if(F.col("phone_number").isNotNull() & ~phone_is_valid(phone)).alias("invalid_phones"),
+        F.count_if(signal_is_valid(F.col("signal_strength_dbm")) == F.lit(False)).alias("invalid_signals"),
+        F.count_if(F.col("signal_strength_dbm").isNull()).alias("missing_signals"),
+        F.count_if(F.col("call_duration_seconds") < 0).alias("negative_durations"),
+        F.count_if(unreadable("call_success") | unreadable("roaming")).alias("unreadable_flags"),
+    )
+
+
+def daily_data_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_data_quality(read_raw_records(spark, tables_dir))

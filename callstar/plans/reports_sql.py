@@ -49,3 +49,23 @@ WITH contents AS (
 )
 SELECT call_id, sum(n) AS occurrences, count(*) = 1 AS identical
 FROM contents GROUP BY call_id HAVING call_id IS NULL OR sum(n) > 1"""
+
+DAILY_DATA_QUALITY_SQL = r"""
+WITH r AS (
+  SELECT *, CAST(CASE WHEN regexp_full_match(call_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                      THEN try_strptime(call_timestamp, '%Y-%m-%d %H:%M:%S') END AS DATE) AS call_date,
+         regexp_replace(regexp_replace(phone_number, '[^0-9]', '', 'g'), '^234', '0') AS phone
+  FROM cdr_raw
+)
+SELECT call_date, count(*) AS rows,
+       count(*) FILTER (WHERE customer_id IS NULL OR phone_number IS NULL) AS missing_keys,
+       count(*) FILTER (WHERE phone_number IS NOT NULL AND NOT regexp_full_match(phone, '[0-9]{11}')) AS invalid_phones,
+       count(*) FILTER (WHERE NOT (signal_strength_dbm BETWEEN -120 AND -30)) AS invalid_signals,
+       count(*) FILTER (WHERE signal_strength_dbm IS NULL) AS missing_signals,
+       count(*) FILTER (WHERE call_duration_seconds < 0) AS negative_durations,
+       count(*) FILTER (WHERE (call_success IS NOT NULL
+                               AND lower(call_success) NOT IN ('yes', 'true', '1', 'y', 'no', 'false', '0', 'n'))
+                           OR (roaming IS NOT NULL
+                               AND lower(roaming) NOT IN ('yes', 'true', '1', 'y', 'no', 'false', '0', 'n')))
+         AS unreadable_flags
+FROM r GROUP BY call_date"""

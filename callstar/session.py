@@ -52,3 +52,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range splits."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def scale_settings(executor_cores_total: int, input_bytes: int) -> dict[str, str]:
+    """Settings for a large cluster, sized from the cores and the input volume.
+
+    Shuffle partitions target about 200 MB each (and at least three per
+    core), files are split at 256 MB, adaptive execution coalesces small
+    partitions and splits skewed join partitions (a key holding a large
+    share of rows, such as a bulk corporate account), and broadcasts are
+    left to measured sizes.
+    """
+    partitions = max(3 * executor_cores_total, input_bytes // (200 * 1024 * 1024))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(200 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }

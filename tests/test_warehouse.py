@@ -74,6 +74,7 @@ def test_flat_reports(built, sf001, report, sql):
 
 def test_raw_and_landed_checks(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
+        assert_same(reports.daily_data_quality_job(spark, d), d, reports_sql.DAILY_DATA_QUALITY_SQL)
         assert_same(reports.raw_call_id_conflicts_job(spark, d), d, reports_sql.RAW_CALL_ID_CONFLICTS_SQL)
         assert_same(reports.landed_key_check_job(spark, d), d, reports_sql.LANDED_KEY_CHECK_SQL)
 

@@ -8,7 +8,7 @@ sketches are shuffled and merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callstar.plans import etl
@@ -50,12 +50,12 @@ def tower_heavy_hitters(calls: DataFrame, share: float = HEAVY_SHARE) -> DataFra
 
     Counting per tower with Spark's map-side partial aggregation already
     shrinks each task's rows to one per distinct tower before the shuffle,
-    so the counts are exact at the cost of a sketch; the total comes from
-    the same aggregate through a window over the (small) per-tower table.
+    so the counts are exact at the cost of a sketch; the total is a scalar
+    subquery, evaluated once.
     """
     per_tower = calls.groupBy(folded_tower(F.col("tower_id")).alias("tower_id")).agg(F.count("*").alias("est_calls"))
-    total = F.sum("est_calls").over(Window.partitionBy())
-    return per_tower.withColumn("_n", total).where(F.col("est_calls") >= F.col("_n") * share).drop("_n")
+    total = calls.agg(F.count("*")).scalar()
+    return per_tower.where(F.col("est_calls") >= total * share)
 
 
 def revenue_percentiles_approx(calls: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -37,6 +37,11 @@ def test_notebook_fails_on_bad_times(spark, sf0001):
         etl.notebook_calls(spark, sf0001, drop_bad_timestamps=False)
 
 
+def test_notebook_matches_sql(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_same(etl.notebook_calls(spark, d), d, etl_sql.NOTEBOOK_CALLS_SQL)
+
+
 def test_notebook_preset(spark, sf0001):
     out = etl.notebook_calls(spark, sf0001)
     assert "high_value_customers" in out.columns

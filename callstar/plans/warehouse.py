@@ -396,12 +396,26 @@ def publish_star(spark: SparkSession, star: Star, warehouse_dir: str) -> dict[st
     for name, df in star.tables().items():
         writer = df.write
         if name == "fact.call_details":
-            writer = laid_out_fact(df).write.partitionBy("date_sk").option("maxRecordsPerFile", FACT_ROWS_PER_FILE)
+            writer = laid_out_fact(df).write.partitionBy("date_sk").options(**fact_write_options(FACT_ROWS_PER_FILE))
         writer.mode("overwrite").format("parquet").saveAsTable(name)
         written[name] = name
     return written
 
 
+# Keys with many values get Parquet bloom filters, so an equality filter on
+# any of them skips row groups even where the sort order does not help.
+BLOOM_KEYS = {"customer_sk": 10_000_000, "phone_sk": 10_000_000, "tower_sk": 100_000}
+
+
+def fact_write_options(max_rows_per_file: int) -> dict[str, str]:
+    """Writer options of the laid-out fact: file size cap and key bloom filters."""
+    opts = {"maxRecordsPerFile": str(max_rows_per_file)}
+    for key, ndv in BLOOM_KEYS.items():
+        opts[f"parquet.bloom.filter.enabled#{key}"] = "true"
+        opts[f"parquet.bloom.filter.expected.ndv#{key}"] = str(ndv)
+    return opts
+
+
 def laid_out_fact(fact: DataFrame) -> DataFrame:
     """Sort each task's rows by day, then by the dimension keys.
 
@@ -417,10 +431,14 @@ FACT_ROWS_PER_FILE = 5_000_000
 
 
 def write_fact_layout(fact: DataFrame, path: str, max_rows_per_file: int = FACT_ROWS_PER_FILE) -> None:
-    """Write the fact partitioned by ``date_sk`` (one folder per day)."""
+    """Write the fact partitioned by ``date_sk`` (one folder per day).
+
+    Inside a day rows are sorted by the dimension keys (customer first), and
+    customer, phone and tower keys carry bloom filters.
+    """
     (
         laid_out_fact(fact).write.mode("overwrite")
-        .option("maxRecordsPerFile", max_rows_per_file)
+        .options(**fact_write_options(max_rows_per_file))
         .partitionBy("date_sk").parquet(path)
     )
 

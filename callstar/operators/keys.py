@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callstar.session import cut_lineage, shuffle_partitions
+from callstar.session import cut_lineage, range_partitions, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -49,24 +49,18 @@ def number_rows(df: DataFrame, order_by, name: str, partitions: int | None = Non
             # so later joins and writes run in parallel, as on the ranged path.
             numbered = numbered.repartitionByRange(partitions or shuffle_partitions(df.sparkSession), *order)
         return numbered.persist(StorageLevel.MEMORY_AND_DISK)
-    return _ranged_numbers(kept, order, name, partitions)
+    return _ranged_numbers(kept, order, name, partitions or range_partitions(df.sparkSession, rows))
 
 
-def _ranged_numbers(df: DataFrame, order: list[Column], name: str, partitions: int | None) -> DataFrame:
+def _ranged_numbers(df: DataFrame, order: list[Column], name: str, n: int) -> DataFrame:
     """Range partitions, a checkpoint, then per-partition offsets."""
-    spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
     ranged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     part = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_BITS)
     tagged = ranged.select("*", part.alias("_part"), local.alias("_local"))
-    sizes = dict(
-        (r["_part"], r["_rows"])
-        for r in tagged.groupBy("_part").agg(F.count("*").alias("_rows")).collect()
-    )
-    offsets, running = [], 0
-    for p in range(max(sizes, default=-1) + 1):
-        offsets.append(running)
-        running += sizes.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]), F.col("_part") + 1)
-    return tagged.withColumn(name, offset + F.col("_local") + 1).drop("_part", "_local")
+    sizes = tagged.groupBy("_part").agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition: a bounded table, broadcast to every task.
+    numbered = tagged.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, F.col("_offset") + F.col("_local") + 1).drop("_part", "_local", "_offset")

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callstar.session import cut_lineage, shuffle_partitions
+from callstar.session import cut_lineage, range_partitions
 
 # Up to this many distinct values, one task merges the value counts with
 # Spark's exact ``percentile`` (frequency-weighted); beyond it the counts
@@ -51,14 +51,17 @@ def exact_quantiles(df: DataFrame, column: str, probs,
         if shape["d"] <= direct_limit:
             got = counts.agg(F.percentile(F.col("v"), list(probs), F.col("c")).alias("q")).first()["q"]
             return list(got), int(shape["n"])
-        return _ranged_quantiles(spark, counts, probs)
+        return _ranged_quantiles(counts, probs, range_partitions(spark, shape["d"]))
     finally:
         counts.unpersist()
 
 
-def _ranged_quantiles(spark, counts: DataFrame, probs) -> tuple[list[float | None], int]:
-    """The distributed path: range-partitioned value counts, read where the ranks fall."""
-    parts = shuffle_partitions(spark)
+def _ranged_quantiles(counts: DataFrame, probs, parts: int) -> tuple[list[float | None], int]:
+    """The distributed path: range-partitioned value counts, read where the ranks fall.
+
+    Only one total per partition reaches the driver (a bounded list), and
+    then the few rows around the wanted ranks.
+    """
     ranged = cut_lineage(
         counts.repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id())
     )

@@ -50,10 +50,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used to size range splits."""
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+ROWS_PER_RANGE = 5_000_000
+
+
+def range_partitions(spark: SparkSession, rows: int, rows_per_partition: int = ROWS_PER_RANGE) -> int:
+    """Partitions for a range split of ``rows`` rows: enough to keep each near
+    ``rows_per_partition`` rows, and never fewer than the shuffle partitions."""
+    return max(shuffle_partitions(spark), -(-rows // rows_per_partition))
+
+
 def scale_settings(executor_cores_total: int, input_bytes: int) -> dict[str, str]:
     """Settings for a large cluster, sized from the cores and the input volume.
 

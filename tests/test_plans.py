@@ -42,7 +42,13 @@ def test_day_filter_prunes_laid_out_fact(spark, sf0001, tmp_out):
     assert "PartitionFilters: [isnotnull(date_sk" in day
 
 
-def test_ranged_numbering_has_no_single_partition(spark):
+def test_ranged_numbering_has_no_global_window(spark):
     df = spark.range(5000).select((F.col("id") % 97).alias("k"), F.col("id"))
     text = plan_text(number_rows(df, ["k", "id"], "sk", partitions=4, direct_limit=0))
-    assert "SinglePartition" not in text
+    assert "row_number" not in text
+    # Any single-partition exchange may only carry the per-partition row counts (one row per partition).
+    lines = text.splitlines()
+    for i, line in enumerate(lines):
+        if line.startswith("Arguments: SinglePartition"):
+            inputs = lines[i - 1]
+            assert inputs.startswith("Input [2]") and "_part" in inputs and "_rows" in inputs, inputs

@@ -84,4 +84,6 @@ def scale_settings(executor_cores_total: int, input_bytes: int) -> dict[str, str
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Context-level: remove checkpoint files once their DataFrames are gone.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

@@ -1,9 +1,10 @@
 """The star schema: seven dimensions, one call fact table, and its audits.
 
 All tables derive from the enriched (landed) call records.  Surrogate keys
-are gap-free ranks 1..N in byte order of the natural key, numbered with
-range partitions rather than one global window.  The fact keeps one row per
-call with a customer whose date lies in the calendar.
+are gap-free ranks 1..N in byte order of the natural key: an ordered window
+for tables counted under a million rows, range partitions with offsets
+above that, never one window over an unbounded table.  The fact keeps one
+row per call with a customer whose date lies in the calendar.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ class Star:
     reports never read and which costs a range shuffle of the whole fact.
     """
 
-    def __init__(self, calls: DataFrame, calendar: "Calendar" = None, as_of: dt.datetime | None = None,
+    def __init__(self, calls: DataFrame | None, calendar: Calendar | None = None, as_of: dt.datetime | None = None,
                  tables: dict[str, DataFrame] | None = None):
         self.calls = calls
         self.calendar = calendar or Calendar()
@@ -72,7 +73,7 @@ class Star:
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "Star":
-        """A star over already stored tables (keys as in ``TABLE_NAMES``)."""
+        """A star over already stored tables, keyed by name as in ``TABLE_ATTRS``."""
         return cls(None, tables=tables)
 
     def _get(self, name: str, build) -> DataFrame:

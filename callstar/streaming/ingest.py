@@ -159,4 +159,9 @@ def feed_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tower_hourly_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_tower_traffic(latest_versions(spark, _run(spark, tables_dir)))
+    """Ingest the deliveries, stream the records into hourly deltas, sum them."""
+    from callstar.streaming import hourly
+
+    folders = _run(spark, tables_dir)
+    hourly.start_hourly(spark, folders).awaitTermination()
+    return hourly.hourly_table(spark, folders)

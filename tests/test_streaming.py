@@ -64,3 +64,28 @@ def test_hourly_counts_latest_only(spark, sf0001, tmp_out):
     parsed = latest.where(F.col("call_timestamp").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"))
     assert hourly.agg(F.sum("calls")).first()[0] <= parsed.count()
     assert hourly.groupBy("tower_id", "window_start").count().where(F.col("count") > 1).count() == 0
+
+
+def test_hourly_stream_state_across_restarts(spark, sf0001, tmp_out):
+    from callstar.streaming import hourly
+
+    lines = spark.read.parquet(f"{sf0001}/cdr_feed_lines.parquet")
+    source = os.path.join(tmp_out, "landing")
+    folders = ingest.StreamFolders(os.path.join(tmp_out, "state"))
+    for i, part in enumerate(_deliveries(lines, 3)):
+        # Each group lands; both streams restart from their checkpoints and catch up.
+        part.write.parquet(os.path.join(source, f"part{i}"))
+        ingest.start_ingest(spark, source, folders, file_glob="*.parquet", recursive=True).awaitTermination()
+        hourly.start_hourly(spark, folders).awaitTermination()
+    got = hourly.hourly_table(spark, folders)
+    want = ingest.hourly_tower_traffic(_expected_latest(lines))
+    cols = ["tower_id", "window_start", "calls", "revenue"]
+
+    def rows(df):
+        return sorted(
+            (r["tower_id"] is None, r["tower_id"] or "", r["window_start"], r["calls"],
+             r["revenue"] is None, round(r["revenue"] or 0, 6))
+            for r in df.select(cols).collect()
+        )
+
+    assert rows(got) == rows(want)

@@ -10,9 +10,9 @@ and parsed in the batch where the header arrives.
 
 The latest version of each call id is the maximum by (arrival, file name,
 line) over everything written, which does not depend on how lines were
-grouped into micro-batches.  Hourly tower traffic is aggregated from those
-latest versions, so a late record counts in its own hour and a replaced
-version stops counting.
+grouped into micro-batches.  ``hourly_tower_traffic`` states the hourly
+tower counts over those latest versions as a batch query; the stream in
+``callstar.streaming.hourly`` maintains the same counts incrementally.
 """
 
 from __future__ import annotations

@@ -13,7 +13,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +55,7 @@ class Calendar:
 
 
 class Star:
-    """The eight warehouse tables over one kept copy of the enriched calls.
+    """The eight warehouse tables over the enriched calls.
 
     Tables are built on first use, so a report that needs two dimensions
     does not build all seven.  ``facts(keys)`` gives the fact rows with only
@@ -352,8 +351,13 @@ def fact_call_details(keyed_rows: DataFrame) -> DataFrame:
 
 
 def build_star(calls: DataFrame, calendar: Calendar = Calendar(), as_of: dt.datetime | None = None) -> Star:
-    """The star over one kept (memory, spilling to disk) copy of the enriched calls."""
-    return Star(calls.persist(StorageLevel.MEMORY_AND_DISK), calendar, as_of)
+    """The star over the enriched calls.
+
+    Nothing is cached here: calls from ``etl.enriched`` are cheap projections
+    over its kept validated rows, and stored calls are read with only the
+    columns each table needs.
+    """
+    return Star(calls, calendar, as_of)
 
 
 # Audits -------------------------------------------------------------------------

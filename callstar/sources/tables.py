@@ -20,15 +20,16 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a table read as fewer partitions than the cluster has task slots.
 
     A small file is read by one task, which would then run every row-level
-    expression (regular expressions, parsing) alone.  Large inputs already
-    split into many partitions and are returned untouched.
+    expression alone; worth a round-robin exchange only when that per-row
+    work is heavy.  Large inputs already split into many partitions and are
+    returned untouched.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def missing_raw_columns(df: DataFrame) -> list[str]:
@@ -60,8 +61,12 @@ def read_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The delivered CSV lines ``cdr_feed_lines``, one row per text line."""
-    return read_table(spark, tables_dir, "cdr_feed_lines")
+    """The delivered CSV lines ``cdr_feed_lines``, one row per text line.
+
+    Every line goes through several regular expressions before any shuffle,
+    so a table read as few partitions is spread over the task slots first.
+    """
+    return spread(read_table(spark, tables_dir, "cdr_feed_lines"))
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

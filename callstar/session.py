@@ -84,6 +84,8 @@ def scale_settings(executor_cores_total: int, input_bytes: int) -> dict[str, str
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        # Context-level: remove checkpoint files once their DataFrames are gone.
+        # Context-level: remove checkpoint files once their DataFrames are gone, and let
+        # the cleaner free shuffle files and broadcasts of finished jobs every few minutes.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.cleaner.periodicGC.interval": "5min",
     }

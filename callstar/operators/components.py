@@ -1,12 +1,13 @@
 """Connected components of a large undirected graph with DataFrame joins.
 
 Alternating large-star and small-star rounds (Kiveris et al., "Connected
-Components in MapReduce and Beyond", SoCC 2014) converge in O(log^2 n)
-rounds.  Each round is a grouping and a join on node ids; the edge list is
-checkpointed after every round so plans and lineage stay short and a lost
-executor only repeats one round.  A high-degree node is a large group for
-the ``min`` aggregate (map-side combined) and a skewed join key on one
-side only, which adaptive execution splits.
+Components in MapReduce and Beyond", SoCC 2014) run until the edges no longer
+change, after O(log^2 n) rounds.  Each round is a grouping and a join on node
+ids; the edge list is written to the shared checkpoint folder after every
+round so plans stay short and a lost executor only repeats one round.  A
+high-degree node is a large group for the ``min`` aggregate (combined before
+the shuffle) and a skewed join key on one side only, which adaptive execution
+splits.
 """
 
 from __future__ import annotations
@@ -14,9 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callstar.session import cut_lineage
-
-MAX_ROUNDS = 100
+from callstar.session import scratch_path
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -36,27 +35,33 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    mins = edges.groupBy("a").agg(F.min("b").alias("_mb")).select("a", F.least("a", "_mb").alias("m"))
+    mins = edges.groupBy("a").agg(F.min("b").alias("m"))
     linked = edges.join(mins, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _undirected(linked.unionByName(mins.select(F.col("a"), F.col("m").alias("b"))))
+    return _undirected(linked.unionByName(mins.select("a", F.col("m").alias("b"))))
+
 
+def _stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """The edges written out once, with their number and a checksum that does not depend on their order."""
+    spark = edges.sparkSession
+    path = scratch_path(spark, "component-edges")
+    edges.write.parquet(path)
+    stored = spark.read.schema(edges.schema).parquet(path)
+    digest = stored.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+    return stored, tuple(digest)
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; the component is its smallest node id.
 
     ``edges`` has columns ``a`` and ``b`` of one orderable type.
     """
-    current = cut_lineage(_undirected(edges))
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
+    current, seen = _stored(_undirected(edges))
+    while seen[0]:
+        current, now = _stored(_small_star(_large_star(current)))
+        if now == seen:
             break
-        current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
-    roots = current.select(F.col("b").alias("node")).distinct().join(
-        current.select(F.col("a").alias("node")), "node", "left_anti"
-    )
+        seen = now
+    # Every edge now points straight at its component, so the ends are the components' smallest nodes.
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        roots.select("node", F.col("node").alias("component"))
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

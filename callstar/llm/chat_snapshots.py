@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callstar.llm.tables import saved
+from callstar.session import saved
 from callstar.sources.tables import read_table
 
 

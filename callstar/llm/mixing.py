@@ -19,7 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstar.llm.tables import WORD, documents, saved
+from callstar.llm.tables import WORD, documents
+from callstar.session import saved
 
 WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5

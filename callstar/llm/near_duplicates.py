@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callstar.llm.shingles import shingle_hasher
-from callstar.llm.tables import documents, saved
+from callstar.llm.tables import documents
 from callstar.operators.components import connected_components
+from callstar.session import saved
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from callstar.llm.tables import documents, saved
+from callstar.llm.tables import documents
 from callstar.llm.tokens import default_tokenizer_file, text_encoder
+from callstar.session import saved
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = (0).to_bytes(4, "little")

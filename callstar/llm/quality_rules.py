@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstar.llm.tables import WORD, documents, saved
+from callstar.llm.tables import WORD, documents
+from callstar.session import saved
 
 MIN_WORDS = 50
 MAX_HOST_FAILURE_RATE = 0.5

@@ -1,10 +1,9 @@
-"""Reading the text tables and keeping intermediate results in the shared folder."""
+"""Reading the text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callstar.session import scratch_path
 from callstar.sources.tables import read_table
 
 # Words are runs of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
@@ -14,16 +13,3 @@ WORD = r"[^\x20\x09-\x0D]+"
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``documents``: doc_id, text, lang, source, n_chars."""
     return read_table(spark, tables_dir, "documents")
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder, and read back.
-
-    Later steps read only the columns they need, and a lost executor repeats
-    none of the work before this point.  The folder stays until the cluster
-    cleans its checkpoint location, since the result is read lazily.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

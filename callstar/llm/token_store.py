@@ -32,8 +32,8 @@ BLOCK_TOKENS = 1_000_000
 # A rule is stored in 8 bytes and saves one 2-byte symbol at each use.
 MIN_USES = 8
 # Rounds end once a round shortens the block by less than this share.
-MIN_GAIN = 0.01
-_TABLE_BITS = 18
+MIN_GAIN = 0.02
+_TABLE_BITS = 17
 
 BLOCK_SCHEMA = (
     "part int, block int, part_start bigint, doc_ids array<bigint>, token_counts array<bigint>, "

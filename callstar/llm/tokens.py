@@ -38,8 +38,10 @@ class _Pieces(dict):
             head, *lines = piece.split("\n")
             return self[head] + b"".join([self.after_break[line] for line in lines])
         if piece[-1] in ".," and piece[:-1].isalpha():  # a mark after a letter is a token of its own
-            return self[piece[:-1]] + self.encode(piece[-1])
-        out = self[piece] = self.encode(self.prefix + piece)
+            out = self[piece[:-1]] + self.encode(piece[-1])
+        else:
+            out = self.encode(self.prefix + piece)
+        self[piece] = out
         return out
 
 
@@ -58,12 +60,13 @@ class _ByteLetters(dict):
 class TextEncoder:
     """Encodes texts; remembers up to ``max_pieces`` pieces, then starts afresh."""
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 500_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 800_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._model = self._tokenizer.model
+        self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._letters = _ByteLetters(self._tokenizer.pre_tokenizer)
         self._marks = {mark: self._encode(mark) for mark in ".,"}
         self._max_pieces = max_pieces
@@ -76,14 +79,16 @@ class TextEncoder:
 
     def _encode(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return b"".join([self._bytes[i] for i in ids])
 
     def _piece(self, piece: str) -> bytes:
         if piece in self._marks:
             return self._marks[piece]
-        if piece.lstrip(" ").isalpha() and max(piece) < "\u0250":  # one word of Latin letters: only merges are left to do
-            tokens = self._model.tokenize(piece.translate(self._letters))
-            return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        word = piece[1:] if piece[0] == " " else piece
+        if word.isalpha() and (word.isascii() or max(word) < "\u0250"):  # one word of Latin letters: only merges are left to do
+            letters = word if word.isascii() else word.translate(self._letters)
+            tokens = self._model.tokenize(letters if word is piece else self._letters[32] + letters)
+            return b"".join([self._bytes[t.id] for t in tokens])
         return self._encode(piece)
 
     def encode(self, text: str | None) -> bytes:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callstar.llm.tables import saved
+from callstar.session import saved
 from callstar.sources.tables import read_table
 
 SCALE = 64

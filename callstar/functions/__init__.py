@@ -9,7 +9,7 @@ from callstar.functions.signal import (
     signal_band,
     signal_is_valid,
 )
-from callstar.functions.text import null_if_token, title_case
+from callstar.functions.text import title_case
 from callstar.functions.timefmt import (
     date_key,
     day_name,
@@ -29,7 +29,6 @@ __all__ = [
     "money_sum",
     "month_name",
     "normalize_phone",
-    "null_if_token",
     "parse_call_time",
     "phone_is_valid",
     "signal_band",

@@ -18,8 +18,3 @@ def title_case(col: Column) -> Column:
     """
     runs = F.regexp_extract_all(col, F.lit(r"\p{L}+|\P{L}+"), 0)
     return F.array_join(F.transform(runs, lambda w: F.initcap(w)), "")
-
-
-def null_if_token(col: Column, tokens=MISSING_TOKENS) -> Column:
-    """Null when the text equals one of the missing-value tokens exactly."""
-    return F.when(~col.isin(*tokens), col)

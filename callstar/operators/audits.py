@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callstar.operators.joins import broadcast_if_small
 
 
 def repeated_or_null_keys(df: DataFrame, column: str) -> DataFrame:
@@ -66,6 +65,6 @@ def check_foreign_keys(fact: DataFrame, relations: dict[str, DataFrame]) -> Data
             for c, dim in relations.items()
         ],
     ).distinct()
-    return used.join(broadcast_if_small(keys), ["key_column", "key_value"], "left_anti").select(
+    return used.join(keys, ["key_column", "key_value"], "left_anti").select(
         "key_column", "key_value", "fact_rows"
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callstar.session import scratch_path
+from callstar.session import saved
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -42,10 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """The edges written out once, with their number and a checksum that does not depend on their order."""
-    spark = edges.sparkSession
-    path = scratch_path(spark, "component-edges")
-    edges.write.parquet(path)
-    stored = spark.read.schema(edges.schema).parquet(path)
+    stored = saved(edges, "component-edges")
     digest = stored.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
     return stored, tuple(digest)
 

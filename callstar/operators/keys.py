@@ -2,65 +2,41 @@
 
 ``row_number() over (order by k)`` with no partition clause moves every row
 to one task.  Here rows are range-partitioned on the ordering (balanced by
-sampling), sorted inside each partition and checkpointed so the partition
-layout is fixed.  Each row's place inside its partition plus the count of
-rows in earlier partitions gives its global number.  Only one count per
-partition reaches the driver.
+sampling), sorted inside each partition and written out with their place in
+it.  That place plus the count of rows in earlier partitions is the global
+number.  Only one count per partition is ever brought together.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callstar.session import cut_lineage, range_partitions, shuffle_partitions
+from callstar.session import saved
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-# Tables up to this many rows are numbered by one ordered window in a single
-# task; larger ones take the range-partitioned path.
-DIRECT_ROW_LIMIT = 1_000_000
-SPREAD_ROWS = 50_000
-
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def number_rows(df: DataFrame, order_by, name: str, partitions: int | None = None,
-                direct_limit: int = DIRECT_ROW_LIMIT) -> DataFrame:
+def number_rows(df: DataFrame, order_by, name: str) -> DataFrame:
     """Append ``name`` (bigint 1..N) following the total order ``order_by``.
 
     Rows equal in every ordering column take consecutive numbers in an
-    unspecified order.  The input is kept (memory, spilling to disk) and
-    counted first: a table within ``direct_limit`` rows is numbered by an
-    ordered window in one task; a larger one is range-partitioned and
-    checkpointed, so numbers stay fixed if executors are lost and the plan
-    is recomputed.
+    unspecified order.  Numbers stay fixed if executors are lost, because the
+    numbered rows are stored.
     """
     order = _cols(order_by)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    if rows <= direct_limit:
-        numbered = kept.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        if rows > SPREAD_ROWS:
-            # The window leaves one partition; spread it again in the same order
-            # so later joins and writes run in parallel, as on the ranged path.
-            numbered = numbered.repartitionByRange(partitions or shuffle_partitions(df.sparkSession), *order)
-        return numbered.persist(StorageLevel.MEMORY_AND_DISK)
-    return _ranged_numbers(kept, order, name, partitions or range_partitions(df.sparkSession, rows))
-
-
-def _ranged_numbers(df: DataFrame, order: list[Column], name: str, n: int) -> DataFrame:
-    """Range partitions, a checkpoint, then per-partition offsets."""
-    ranged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
-    part = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_BITS)
-    tagged = ranged.select("*", part.alias("_part"), local.alias("_local"))
-    sizes = tagged.groupBy("_part").agg(F.count("*").alias("_rows"))
+    place = F.monotonically_increasing_id()
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = saved(ranged.select("*", place.alias("_place")), "numbered-rows")
+    part = F.shiftright("_place", _ROW_BITS)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: a bounded table, broadcast to every task.
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, F.col("_offset") + F.col("_local") + 1).drop("_part", "_local", "_offset")
+    numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    local = F.col("_place") - F.shiftleft("_part", _ROW_BITS)
+    return numbered.withColumn(name, F.col("_offset") + local + 1).drop("_part", "_offset", "_place")

@@ -1,4 +1,4 @@
-"""Exact and approximate quantiles that scale past one task.
+"""Exact quantiles that scale past one task.
 
 Spark's exact ``percentile`` merges every distinct value into one buffer in
 a single task.  The exact path here first counts rows per distinct value
@@ -13,12 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callstar.session import cut_lineage, range_partitions
-
-# Up to this many distinct values, one task merges the value counts with
-# Spark's exact ``percentile`` (frequency-weighted); beyond it the counts
-# are range-partitioned and only the partitions holding the ranks are read.
-DIRECT_DISTINCT_LIMIT = 1_000_000
+from callstar.session import saved
 
 
 def _ranks(n: int, probs) -> list[tuple[int, int, float]]:
@@ -32,39 +27,21 @@ def _ranks(n: int, probs) -> list[tuple[int, int, float]]:
     return out
 
 
-def exact_quantiles(df: DataFrame, column: str, probs,
-                    direct_limit: int = DIRECT_DISTINCT_LIMIT) -> tuple[list[float | None], int]:
+def exact_quantiles(df: DataFrame, column: str, probs) -> tuple[list[float | None], int]:
     """Quantiles of the non-null values of ``column`` with linear interpolation.
 
     For sorted values v0..v(n-1) and probability p, with h = p(n-1), the
     result is v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h]), the
     usual "linear" definition.  Returns the values (None when there are no
     values) and n.
-    """
-    spark = df.sparkSession
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = values.groupBy("v").agg(F.count("*").alias("c")).persist()
-    try:
-        shape = counts.agg(F.count("*").alias("d"), F.sum("c").alias("n")).first()
-        if shape["d"] == 0:
-            return [None] * len(probs), 0
-        if shape["d"] <= direct_limit:
-            got = counts.agg(F.percentile(F.col("v"), list(probs), F.col("c")).alias("q")).first()["q"]
-            return list(got), int(shape["n"])
-        return _ranged_quantiles(counts, probs, range_partitions(spark, shape["d"]))
-    finally:
-        counts.unpersist()
 
-
-def _ranged_quantiles(counts: DataFrame, probs, parts: int) -> tuple[list[float | None], int]:
-    """The distributed path: range-partitioned value counts, read where the ranks fall.
-
-    Only one total per partition reaches the driver (a bounded list), and
-    then the few rows around the wanted ranks.
+    Values are counted and range-partitioned; only one total per partition
+    reaches the driver (a bounded list), and then the few rows around the
+    wanted ranks.
     """
-    ranged = cut_lineage(
-        counts.repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id())
-    )
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    counts = values.groupBy("v").agg(F.count("*").alias("c"))
+    ranged = saved(counts.repartitionByRange("v").withColumn("_part", F.spark_partition_id()), "value-counts")
     totals = sorted(
         (r["_part"], r["rows"])
         for r in ranged.groupBy("_part").agg(F.sum("c").alias("rows")).collect()
@@ -112,12 +89,3 @@ def _ranged_quantiles(counts: DataFrame, probs, parts: int) -> tuple[list[float
         a, b = value_at(lo), value_at(hi)
         out.append(a if frac == 0 or a == b else a + frac * (b - a))
     return out, n
-
-
-def approx_quantiles(df: DataFrame, column: str, probs, accuracy: int = 10000) -> DataFrame:
-    """One row: ``quantiles`` array from Spark's mergeable quantile sketch.
-
-    Each result is an input value whose rank is within n / accuracy of the
-    target rank; partial sketches merge, so no task sees all values.
-    """
-    return df.agg(F.percentile_approx(F.col(column).cast("double"), list(probs), accuracy).alias("quantiles"))

@@ -30,10 +30,3 @@ def validation_counts(df: DataFrame) -> DataFrame:
         F.count_if(~F.col("phone_valid")).alias("invalid_phones"),
         F.count_if(F.col("signal_valid") == F.lit(False)).alias("invalid_signals"),
     )
-
-
-def log_validation(df: DataFrame) -> dict:
-    """Compute and log the invalid phone and signal counts."""
-    row = validation_counts(df).first().asDict()
-    log.info("invalid phones: %d, invalid signals: %d", row["invalid_phones"], row["invalid_signals"])
-    return row

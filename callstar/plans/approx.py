@@ -16,6 +16,7 @@ from callstar.plans.warehouse import folded_tower
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10 000, well inside 1 %
 DISTINCT_RSD = 0.01  # HyperLogLog++ relative standard deviation
+PHONES_RSD = 0.05  # per customer: a sketch of 0.4 KB instead of 13 KB
 HEAVY_SHARE = 0.01
 
 
@@ -30,7 +31,7 @@ def revenue_threshold_approx(validated: DataFrame, q: float = 0.8, accuracy: int
     )
 
 
-def distinct_phones_approx(calls: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_phones_approx(calls: DataFrame, rsd: float = PHONES_RSD) -> DataFrame:
     """Estimated distinct phone numbers per customer."""
     return calls.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.approx_count_distinct("phone_number", rsd).alias("approx_phones")
@@ -79,16 +80,16 @@ def revenue_threshold_approx_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def distinct_phones_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_phones_approx(etl.enriched_calls(spark, tables_dir))
+    return distinct_phones_approx(etl.described_calls(spark, tables_dir))
 
 
 def daily_active_customers_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_active_customers_approx(etl.enriched_calls(spark, tables_dir))
+    return daily_active_customers_approx(etl.described_calls(spark, tables_dir))
 
 
 def tower_heavy_hitters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tower_heavy_hitters(etl.enriched_calls(spark, tables_dir))
+    return tower_heavy_hitters(etl.described_calls(spark, tables_dir))
 
 
 def revenue_percentiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue_percentiles_approx(etl.enriched_calls(spark, tables_dir))
+    return revenue_percentiles_approx(etl.described_calls(spark, tables_dir))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema("x int").parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def load_log(spark: SparkSession, folders: LoadFolders) -> DataFrame:
@@ -64,9 +67,9 @@ def load_log(spark: SparkSession, folders: LoadFolders) -> DataFrame:
 
 
 def committed(spark: SparkSession, folders: LoadFolders, path: str, schema: str) -> DataFrame:
-    """Rows of ``path`` that belong to committed loads."""
-    loads = load_log(spark, folders).select("load_id").distinct()
-    return _read(spark, path, schema).join(loads, "load_id", "left_semi")
+    """Rows of ``path`` whose file is logged by the load that wrote them."""
+    loads = load_log(spark, folders).select("load_id", "file_name")
+    return _read(spark, path, schema).join(loads, ["load_id", "file_name"], "left_semi")
 
 
 def raw_table(spark: SparkSession, folders: LoadFolders) -> DataFrame:
@@ -106,7 +109,7 @@ def run_load(lines: DataFrame, folders: LoadFolders, run_time: dt.datetime) -> i
         F.when(F.coalesce(F.col("_ok"), F.lit(False)), "loaded").otherwise("rejected").alias("status"),
         F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.coalesce(F.col("lines_quarantined"), F.lit(0)).cast("bigint").alias("lines_quarantined"),
-    ).write.mode("overwrite").parquet(f"{folders.log}/{target}")
+    ).coalesce(1).write.mode("overwrite").parquet(f"{folders.log}/{target}")  # one file, so all entries appear at once
     n = new_files.count()
     batch.unpersist()
     new_files.unpersist()

@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from callstar.operators.features import add_features
 from callstar.operators.quantiles import exact_quantiles
 from callstar.operators.validate import add_validity_flags, validation_counts
 from callstar.schema import CLEAN_NAMES, ENRICHED_NAMES
+from callstar.session import saved
 from callstar.sources.tables import read_raw_records
 
 log = logging.getLogger(__name__)
@@ -77,22 +77,28 @@ def revenue_threshold(validated: DataFrame) -> tuple[float | None, int]:
     return threshold, n
 
 
+def _features(validated: DataFrame, threshold: float | None, preset: Preset) -> DataFrame:
+    return add_features(
+        validated, threshold, month_as_number=preset.month_as_number, flag_name=preset.flag_name, bands=preset.bands
+    )
+
+
 def enrich(validated: DataFrame, preset: Preset = BATCH) -> DataFrame:
     """Add the feature columns; the threshold comes from the same rows.
 
     The validated rows feed both the quantile and the output, so they are
-    kept (memory, spilling to disk) instead of being cleaned twice.
+    stored once instead of being cleaned twice.
     """
-    kept = validated.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = saved(validated, "validated-calls")
     threshold, _ = revenue_threshold(kept)
     log.info("high-value threshold: %s", threshold)
-    return add_features(
-        kept,
-        threshold,
-        month_as_number=preset.month_as_number,
-        flag_name=preset.flag_name,
-        bands=preset.bands,
-    )
+    return _features(kept, threshold, preset)
+
+
+def described(raw: DataFrame) -> DataFrame:
+    """The batch job's rows without the per-call value flag, which alone needs a pass over all revenues."""
+    rows = _features(validate(raw), None, BATCH)
+    return rows.select([c for c in ENRICHED_NAMES if c != BATCH.flag_name])
 
 
 def enriched(raw: DataFrame) -> DataFrame:
@@ -137,7 +143,7 @@ def cleaned_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validated_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned records with validity flags; logs the invalid counts."""
-    out = validate(read_raw_records(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    out = saved(validate(read_raw_records(spark, tables_dir)), "validated-calls")
     counts = validation_counts(out).first()
     log.info("invalid phones: %d, invalid signals: %d", counts["invalid_phones"], counts["invalid_signals"])
     return out
@@ -153,6 +159,11 @@ def enriched_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched(read_raw_records(spark, tables_dir))
 
 
+def described_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched records without the per-call value flag."""
+    return described(read_raw_records(spark, tables_dir))
+
+
 def notebook_calls(spark: SparkSession, tables_dir: str, drop_bad_timestamps: bool = True) -> DataFrame:
     """The notebook variant over the raw batch, bad time text removed first."""
     return notebook_enriched(read_raw_records(spark, tables_dir), drop_bad_timestamps)
@@ -170,7 +181,7 @@ def signal_median_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_threshold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The high-value threshold, the revenue values behind it and calls above it."""
-    validated = validate(read_raw_records(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = saved(validate(read_raw_records(spark, tables_dir)).select("revenue_naira"), "revenues")
     threshold, n = revenue_threshold(validated)
     above = F.col("revenue_naira") > F.lit(threshold).cast("double")
     return validated.agg(

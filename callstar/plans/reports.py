@@ -281,19 +281,19 @@ def tier_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_monthly_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customer_monthly_usage(etl.enriched_calls(spark, tables_dir))
+    return customer_monthly_usage(etl.described_calls(spark, tables_dir))
 
 
 def tower_signal_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tower_signal_report(etl.enriched_calls(spark, tables_dir))
+    return tower_signal_report(etl.described_calls(spark, tables_dir))
 
 
 def roaming_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return roaming_share(etl.enriched_calls(spark, tables_dir))
+    return roaming_share(etl.described_calls(spark, tables_dir))
 
 
 def phone_sharing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return phone_sharing(etl.enriched_calls(spark, tables_dir))
+    return phone_sharing(etl.described_calls(spark, tables_dir))
 
 
 def high_value_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:

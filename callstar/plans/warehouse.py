@@ -1,9 +1,8 @@
 """The star schema: seven dimensions, one call fact table, and its audits.
 
 All tables derive from the enriched (landed) call records.  Surrogate keys
-are gap-free ranks 1..N in byte order of the natural key: an ordered window
-for tables counted under a million rows, range partitions with offsets
-above that, never one window over an unbounded table.  The fact keeps one
+are gap-free ranks 1..N in byte order of the natural key, numbered over range
+partitions, never by one window over the whole table.  The fact keeps one
 row per call with a customer whose date lies in the calendar.
 """
 
@@ -11,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 
 from callstar.functions import date_key, exact_money, money_sum
 from callstar.operators.audits import check_foreign_keys, check_primary_keys, check_unique
-from callstar.operators.joins import broadcast_if_small
 from callstar.operators.keys import number_rows
 from callstar.plans import etl
-from callstar.session import scratch_path
+from callstar.session import saved, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -149,12 +149,12 @@ class Star:
                 rows = rows.where(F.col(key).isNotNull())
                 if extra:
                     dim = getattr(self, LOOKUPS[key][0]).select(key, *extra)
-                    rows = rows.join(broadcast_if_small(dim), key)
+                    rows = rows.join(dim, key)
                 if dim_col in cols and natural != dim_col:
                     rows = rows.withColumn(dim_col, F.col(natural))
                 continue
             dim = getattr(self, DIMENSION_OF[key]).select(key, *[c for c in cols if c != key])
-            small = F.broadcast(dim) if key in BOUNDED_KEYS else broadcast_if_small(dim)
+            small = F.broadcast(dim) if key in BOUNDED_KEYS else dim
             rows = rows.join(small, key)
         return rows
 
@@ -325,9 +325,8 @@ def fact_rows_with_keys(calls: DataFrame, dims: dict[str, DataFrame], calendar:
     as ``UNKNOWN``; ``INVALID…`` towers match nothing and get a null key.
     The date and hour keys are computed: the date dimension covers every
     calendar day and the time dimension every hour, so the lookup is the
-    calendar filter itself.  Dimensions are broadcast after a row count;
-    customers and phones, which grow with the data, are broadcast only
-    while they fit, else joined by shuffle with adaptive skew splits.
+    calendar filter itself.  Spark chooses each join by the
+    measured size of the dimension and splits skewed keys.
     """
     ts = F.col("call_timestamp")
     rows = calls.where(F.col("customer_id").isNotNull() & calendar.contains(ts)).withColumns(
@@ -336,7 +335,7 @@ def fact_rows_with_keys(calls: DataFrame, dims: dict[str, DataFrame], calendar:
     )
     for key in keys:
         _, left_col, right_col = LOOKUPS[key]
-        small = broadcast_if_small(dims[key].select(F.col(right_col).alias(left_col), key))
+        small = dims[key].select(F.col(right_col).alias(left_col), key)
         rows = rows.join(small, left_col, "left")
     return rows.drop("_tower")
 
@@ -393,32 +392,40 @@ def foreign_key_audit(star: Star) -> DataFrame:
 NAMESPACES = ("dim", "fact", "reports")
 
 
-def publish_star(spark: SparkSession, star: Star, warehouse_dir: str) -> dict[str, str]:
-    """Create the namespaces and replace the eight tables; returns name -> table."""
-    for ns in NAMESPACES:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{warehouse_dir.rstrip('/')}/{ns}.db'")
-    written = {}
+def write_star(spark: SparkSession, star: Star, folder: str) -> dict[str, str]:
+    """Write the eight tables to ``folder``; returns table name -> path."""
+    paths = {}
     for name, df in star.tables().items():
-        writer = df.write
+        paths[name] = f"{folder.rstrip('/')}/{name}"
         if name == "fact.call_details":
-            writer = laid_out_fact(df).write.partitionBy("date_sk").options(**fact_write_options(FACT_ROWS_PER_FILE))
-        writer.mode("overwrite").format("parquet").saveAsTable(name)
-        written[name] = name
-    return written
+            write_fact_layout(df, paths[name])
+        else:
+            df.write.parquet(paths[name])
+    return paths
 
 
-# Keys with many values get Parquet bloom filters, so an equality filter on
-# any of them skips row groups even where the sort order does not help.
-BLOOM_KEYS = {"customer_sk": 10_000_000, "phone_sk": 10_000_000, "tower_sk": 100_000}
+def publish_star(spark: SparkSession, star: Star, warehouse_dir: str,
+                 check: Callable[[Star], None] | None = None) -> dict[str, str]:
+    """Replace the eight catalog tables by ``star``; returns table name -> path.
 
-
-def fact_write_options(max_rows_per_file: int) -> dict[str, str]:
-    """Writer options of the laid-out fact: file size cap and key bloom filters."""
-    opts = {"maxRecordsPerFile": str(max_rows_per_file)}
-    for key, ndv in BLOOM_KEYS.items():
-        opts[f"parquet.bloom.filter.enabled#{key}"] = "true"
-        opts[f"parquet.bloom.filter.expected.ndv#{key}"] = str(ndv)
-    return opts
+    All rows are first written to a new folder and read back by ``check``.
+    If it raises, the tables in place are left as they are; only then are
+    they pointed at the new folder.
+    """
+    paths = write_star(spark, star, f"{warehouse_dir.rstrip('/')}/build-{uuid.uuid4().hex}")
+    if check:
+        check(Star.from_tables({name: spark.read.parquet(path) for name, path in paths.items()}))
+    for ns in NAMESPACES:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{warehouse_dir.rstrip('/')}/{ns}.db'")
+    for name, path in paths.items():
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        else:
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        if name == "fact.call_details" and spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
+    return paths
 
 
 def laid_out_fact(fact: DataFrame) -> DataFrame:
@@ -438,12 +445,12 @@ FACT_ROWS_PER_FILE = 5_000_000
 def write_fact_layout(fact: DataFrame, path: str, max_rows_per_file: int = FACT_ROWS_PER_FILE) -> None:
     """Write the fact partitioned by ``date_sk`` (one folder per day).
 
-    Inside a day rows are sorted by the dimension keys (customer first), and
-    customer, phone and tower keys carry bloom filters.
+    Inside a day rows are sorted by the dimension keys (customer first), so
+    the files' value ranges let key filters skip row groups.
     """
     (
         laid_out_fact(fact).write.mode("overwrite")
-        .options(**fact_write_options(max_rows_per_file))
+        .option("maxRecordsPerFile", max_rows_per_file)
         .partitionBy("date_sk").parquet(path)
     )
 
@@ -457,28 +464,28 @@ def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
 
 
 def star_from_tables(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> tuple[DataFrame, Star]:
-    calls = etl.enriched_calls(spark, tables_dir)
+    calls = saved(etl.described_calls(spark, tables_dir), "described-calls")  # read by each of the eight tables
     return calls, build_star(calls, as_of=as_of)
 
 
 def call_type_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dim_call_type(etl.enriched_calls(spark, tables_dir))
+    return dim_call_type(etl.described_calls(spark, tables_dir))
 
 
 def network_type_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dim_network_type(etl.enriched_calls(spark, tables_dir))
+    return dim_network_type(etl.described_calls(spark, tables_dir))
 
 
 def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dim_customer(etl.enriched_calls(spark, tables_dir))
+    return dim_customer(etl.described_calls(spark, tables_dir))
 
 
 def tower_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dim_tower(etl.enriched_calls(spark, tables_dir))
+    return dim_tower(etl.described_calls(spark, tables_dir))
 
 
 def phone_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dim_phone(etl.enriched_calls(spark, tables_dir))
+    return dim_phone(etl.described_calls(spark, tables_dir))
 
 
 def call_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,7 +498,7 @@ def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tower_unique_check(spark: SparkSession, tables_dir: str, column: str = "tower_id") -> DataFrame:
-    return check_unique(dim_tower(etl.enriched_calls(spark, tables_dir)), column)
+    return check_unique(dim_tower(etl.described_calls(spark, tables_dir)), column)
 
 
 def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -507,7 +514,7 @@ def unmatched_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calls_outside_calendar(spark: SparkSession, tables_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Landed calls with a customer that the calendar drops, per month."""
-    calls = etl.enriched_calls(spark, tables_dir)
+    calls = etl.described_calls(spark, tables_dir)
     ts = F.col("call_timestamp")
     outside = calls.where(F.col("customer_id").isNotNull() & ts.isNotNull() & ~calendar.contains(ts))
     return outside.groupBy(F.date_format(ts, "yyyy-MM").alias("month")).agg(
@@ -524,23 +531,24 @@ def fact_layout(spark: SparkSession, tables_dir: str, path: str | None = None) -
 
 
 def warehouse_build(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build, store and audit the star; one row per written table with its size.
+    """Build, audit and publish the star; one row per table with its size.
 
-    Fails when an audit finds a violation other than the known null tower
+    Fails, and leaves earlier tables in place, when an audit finds a violation other than the known null tower
     keys (which pass the foreign key check by design).
     """
     calls, star = star_from_tables(spark, tables_dir)
-    target = warehouse_dir or scratch_path(spark, "warehouse")
-    publish_star(spark, star, target)
-    stored = Star.from_tables({n: spark.table(n) for n in TABLE_ATTRS})
-    bad_keys = primary_key_audit(calls, stored).where(F.col("table_name") != "call_detail_records")
-    problems = (
-        bad_keys.count(),
-        check_unique(stored.tower, "tower_id").count(),
-        foreign_key_audit(stored).count(),
-    )
-    if any(problems):
-        raise RuntimeError(f"warehouse audit failed (primary, unique, foreign): {problems}")
+
+    def audit(stored: Star) -> None:
+        bad_keys = primary_key_audit(calls, stored).where(F.col("table_name") != "call_detail_records")
+        problems = (
+            bad_keys.count(),
+            check_unique(stored.tower, "tower_id").count(),
+            foreign_key_audit(stored).count(),
+        )
+        if any(problems):
+            raise RuntimeError(f"warehouse audit failed (primary, unique, foreign): {problems}")
+
+    publish_star(spark, star, warehouse_dir or scratch_path(spark, "warehouse"), audit)
     parts = [spark.table(n).agg(F.lit(n).alias("table_name"), F.count("*").alias("row_count")) for n in star.tables()]
     out = parts[0]
     for p in parts[1:]:

@@ -1,10 +1,9 @@
-"""Session helpers: shared checkpoint folder and lineage cuts."""
+"""Session helpers: the shared checkpoint folder and tables kept in it."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,33 +33,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the reliable checkpoint folder.
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder, and read back.
 
-    The rows are cached while the checkpoint is written so the plan runs a
-    single time; the cache is released afterwards.  Partitioning and the
-    order inside each partition survive, which the range-numbering operators
-    rely on.
+    Later steps read only the columns they need, nothing is held in memory,
+    and a lost executor repeats none of the work before this point.  The
+    folder stays until the cluster cleans its checkpoint location, since the
+    result is read lazily.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-ROWS_PER_RANGE = 5_000_000
-
-
-def range_partitions(spark: SparkSession, rows: int, rows_per_partition: int = ROWS_PER_RANGE) -> int:
-    """Partitions for a range split of ``rows`` rows: enough to keep each near
-    ``rows_per_partition`` rows, and never fewer than the shuffle partitions."""
-    return max(shuffle_partitions(spark), -(-rows // rows_per_partition))
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scale_settings(executor_cores_total: int, input_bytes: int) -> dict[str, str]:

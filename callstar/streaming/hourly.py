@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -66,13 +66,18 @@ def track_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         yield pd.DataFrame(deltas, columns=_DELTA_COLUMNS)
 
 
+def _hour(ts: Column) -> Column:
+    """The full hour of a time; null for null, so a correction without a readable time still reaches the state."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def start_hourly(spark: SparkSession, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
     """Stream the ingested records into hourly deltas (state kept per call id)."""
     records = (
         spark.readStream.schema(RECORD_SCHEMA).parquet(folders.records)
         .where(F.col("call_id").isNotNull())
         .select("call_id", "arrived_at", "file_name", "line_no", "tower_id", "revenue_naira",
-                F.window(parse_call_time(F.col("call_timestamp")), "1 hour").start.alias("window_start"))
+                _hour(parse_call_time(F.col("call_timestamp"))).alias("window_start"))
     )
     deltas = records.groupBy("call_id").applyInPandasWithState(
         track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

@@ -27,6 +27,7 @@ from callstar.functions import money_sum, parse_call_time
 from callstar.schema import RAW_COLUMNS, RAW_NAMES, ddl
 from callstar.session import scratch_path
 from callstar.sources import feed
+from callstar.sources.tables import table_path
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string, arrived_at timestamp_ntz"
 RECORD_SCHEMA = (
@@ -149,7 +150,8 @@ def hourly_tower_traffic(latest: DataFrame) -> DataFrame:
 
 def _run(spark: SparkSession, tables_dir: str) -> StreamFolders:
     folders = StreamFolders(scratch_path(spark, "feed_stream"))
-    query = start_ingest(spark, tables_dir, folders, file_glob="cdr_feed_lines.parquet")
+    # A stream takes a plain path for a folder only; a pattern also matches a table stored as one file.
+    query = start_ingest(spark, table_path(tables_dir, "cdr_feed_line[s]"), folders)
     query.awaitTermination()
     return folders
 

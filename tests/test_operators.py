@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from callstar.operators.keys import number_rows
@@ -20,13 +19,12 @@ def _linear(values, p):
     return v[lo] + (h - lo) * (v[hi] - v[lo])
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_quantiles_both_paths(spark, limit):
+def test_quantiles(spark):
     rnd = random.Random(3)
     # Made-up readings with heavy repeats, a hot value and nulls.
     vals = [float(rnd.randint(-130, -20)) for _ in range(3000)] + [-75.0] * 2000 + [0.5, -0.5]
     df = spark.createDataFrame([(v,) for v in vals] + [(None,)] * 7, "v double").repartition(5)
-    got, n = exact_quantiles(df, "v", [0.0, 0.5, 0.8, 0.99, 1.0], direct_limit=limit)
+    got, n = exact_quantiles(df, "v", [0.0, 0.5, 0.8, 0.99, 1.0])
     assert n == len(vals)
     for g, p in zip(got, [0.0, 0.5, 0.8, 0.99, 1.0]):
         assert math.isclose(g, _linear(vals, p), rel_tol=1e-12, abs_tol=1e-12)
@@ -34,18 +32,16 @@ def test_quantiles_both_paths(spark, limit):
 
 def test_quantiles_small_and_empty(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
-    for limit in (0, 10):
-        (t,), n = exact_quantiles(df, "v", [0.8], direct_limit=limit)
-        assert n == 4 and math.isclose(t, 5.8)
-        (e,), n = exact_quantiles(df.where(F.col("v") > 100), "v", [0.5], direct_limit=limit)
-        assert e is None and n == 0
+    (t,), n = exact_quantiles(df, "v", [0.8])
+    assert n == 4 and math.isclose(t, 5.8)
+    (e,), n = exact_quantiles(df.where(F.col("v") > 100), "v", [0.5])
+    assert e is None and n == 0
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_numbering_both_paths(spark, limit):
+def test_numbering(spark):
     rows = [(f"k{i % 700:04d}", i % 3) for i in range(2100)] + [(None, 1)]
     df = spark.createDataFrame(rows, "k string, x int").repartition(6)
-    out = number_rows(df, ["k", "x"], "sk", partitions=4, direct_limit=limit)
+    out = number_rows(df, ["k", "x"], "sk")
     got = sorted((r["sk"], r["k"] or "", r["x"]) for r in out.collect())
     assert [g[0] for g in got] == list(range(1, len(rows) + 1))
     keys = [(g[1], g[2]) for g in got]

@@ -44,7 +44,7 @@ def test_day_filter_prunes_laid_out_fact(spark, sf0001, tmp_out):
 
 def test_ranged_numbering_has_no_global_window(spark):
     df = spark.range(5000).select((F.col("id") % 97).alias("k"), F.col("id"))
-    text = plan_text(number_rows(df, ["k", "id"], "sk", partitions=4, direct_limit=0))
+    text = plan_text(number_rows(df, ["k", "id"], "sk"))
     assert "row_number" not in text
     # Any single-partition exchange may only carry the per-partition row counts (one row per partition).
     lines = text.splitlines()

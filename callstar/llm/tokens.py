@@ -27,9 +27,9 @@ class _UnevenGap(ValueError):
 class _Pieces(dict):
     """Ids of ``prefix + piece`` for each piece, as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, prefix: str, encode, after_break: _Pieces | None = None):
+    def __init__(self, prefix: str, encode, most: int, after_break: _Pieces | None = None):
         super().__init__()
-        self.prefix, self.encode, self.after_break = prefix, encode, after_break
+        self.prefix, self.encode, self.most, self.after_break = prefix, encode, most, after_break
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
@@ -41,7 +41,8 @@ class _Pieces(dict):
             out = self[piece[:-1]] + self.encode(piece[-1])
         else:
             out = self.encode(self.prefix + piece)
-        self[piece] = out
+        if len(self) < self.most:
+            self[piece] = out
         return out
 
 
@@ -58,9 +59,9 @@ class _ByteLetters(dict):
 
 
 class TextEncoder:
-    """Encodes texts; remembers up to ``max_pieces`` pieces, then starts afresh."""
+    """Encodes texts; remembers the first ``max_pieces`` pieces it meets, which frequent ones are among."""
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 800_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
@@ -69,13 +70,10 @@ class TextEncoder:
         self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._letters = _ByteLetters(self._tokenizer.pre_tokenizer)
         self._marks = {mark: self._encode(mark) for mark in ".,"}
-        self._max_pieces = max_pieces
-        self._start_afresh()
-
-    def _start_afresh(self) -> None:
-        self._breaks = _Pieces("\n", self._piece)
-        self._spaced = _Pieces(" ", self._piece, self._breaks)
-        self._first = _Pieces("", self._piece, self._breaks)
+        few = max_pieces // 10  # starts of texts and lines repeat less
+        self._breaks = _Pieces("\n", self._piece, few)
+        self._spaced = _Pieces(" ", self._piece, max_pieces, self._breaks)
+        self._first = _Pieces("", self._piece, few, self._breaks)
 
     def _encode(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -95,8 +93,6 @@ class TextEncoder:
         """Ids of the whole text as little-endian unsigned 32-bit integers; null counts as empty."""
         if not text:
             return b""
-        if len(self._spaced) + len(self._breaks) + len(self._first) > self._max_pieces:
-            self._start_afresh()
         first, *rest = text.split(" ")
         try:
             return self._first[first] + b"".join(map(self._spaced.__getitem__, rest))

@@ -136,7 +136,8 @@ def with_verdicts(judged: DataFrame, host: str = "source",
     the rules alone.  Pass a stored table: it is read twice.
     """
     rejected = host_failure_rates(judged, host).where(F.col("failure_rate") > max_host_rate)
-    rejected = rejected.select(F.col(host).alias("_rejected_host"))
+    # Stored first, so that Spark knows how few they are before it would shuffle the documents by host.
+    rejected = saved(rejected.select(F.col(host).alias("_rejected_host")), "rejected-hosts")
     joined = judged.join(rejected, F.col(host) == F.col("_rejected_host"), "left")
     return joined.withColumn("kept", ~F.col("rules_failed") & F.col("_rejected_host").isNull()).drop("_rejected_host")
 

@@ -2,7 +2,8 @@
 
 Runs one job over a folder of tables and writes its result (Parquet by
 default, or CSV) so a scheduler can call any job as a batch step.
-``python -m callstar list`` prints the job names.
+``python -m callstar list`` prints the job names.  The daily batch jobs also
+take a CSV input and say where their CSV folder and database table go.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from callstar.plans import approx, batch, daily_load, etl, feed, groups, landed, profiling, reports, warehouse
+from callstar.sources.sinks import JdbcTarget
 from callstar.streaming import ingest
 
 JOBS = {
@@ -39,6 +41,7 @@ JOBS = {
     "feed-input-check": feed.feed_input_check_job,
     "landed-upsert": landed.landed_upsert_job,
     "conform-violations": landed.conform_schema_job,
+    "landing-table": landed.landing_table_job,
     "daily-load": daily_load.feed_daily_load_job,
     "stream-ingest": ingest.feed_stream_ingest_job,
     "customer-phone-groups": groups.customer_phone_groups_job,
@@ -46,6 +49,17 @@ JOBS = {
     "revenue-percentiles-approx": approx.revenue_percentiles_approx_job,
 }
 
+BATCH_JOBS = ("batch-etl", "checked-refresh")
+
+
+def _batch_settings(args) -> dict:
+    """Input and outputs of a daily batch job that the command line names."""
+    found = {"raw_csv": args.raw_csv, "csv_dir": args.csv_dir}
+    if args.jdbc_url:
+        properties = dict(p.split("=", 1) for p in args.jdbc_property)
+        found["target"] = JdbcTarget(args.jdbc_url, args.jdbc_table, properties)
+    return {name: value for name, value in found.items() if value}
+
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="callstar")
@@ -56,13 +70,22 @@ def main(argv=None) -> int:
     run.add_argument("--tables", required=True, help="folder holding cdr_raw.parquet, cdr_feed_lines.parquet, ...")
     run.add_argument("--out", required=True, help="output folder, replaced")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    daily = run.add_argument_group(f"daily batch jobs ({', '.join(BATCH_JOBS)})")
+    daily.add_argument("--raw-csv", help="headered CSV file or folder to read in place of cdr_raw")
+    daily.add_argument("--csv-dir", help="folder for the CSV output, replaced")
+    daily.add_argument("--jdbc-url", help="database that takes the table; without it, one that only this process sees")
+    daily.add_argument("--jdbc-table", default=batch.LANDING_TABLE)
+    daily.add_argument("--jdbc-property", action="append", default=[], metavar="NAME=VALUE", help="driver property, repeatable")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
+    settings = _batch_settings(args)
+    if settings and args.job not in BATCH_JOBS:
+        parser.error(f"{args.job} takes no input or output of the daily batch jobs")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName(f"callstar-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    result = JOBS[args.job](spark, args.tables, **settings)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out)

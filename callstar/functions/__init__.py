@@ -11,6 +11,8 @@ from callstar.functions.signal import (
 )
 from callstar.functions.text import title_case
 from callstar.functions.timefmt import (
+    CALL_TIME_LAYOUT,
+    KNOWN_TIME_LAYOUTS,
     date_key,
     day_name,
     duration_minutes,
@@ -21,6 +23,8 @@ from callstar.functions.timefmt import (
 
 __all__ = [
     "BATCH_SIGNAL_BANDS",
+    "CALL_TIME_LAYOUT",
+    "KNOWN_TIME_LAYOUTS",
     "NOTEBOOK_SIGNAL_BANDS",
     "date_key",
     "day_name",

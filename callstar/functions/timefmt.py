@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The one accepted call time layout, yyyy-MM-dd HH:mm:ss, as a whole-text pattern.
-CALL_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+# The one call time layout accepted unless a job names others.
+CALL_TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
+# Layouts in which switches are known to write call times.
+KNOWN_TIME_LAYOUTS = (CALL_TIME_LAYOUT, "yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm")
 
 
-def parse_call_time(col: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` text as a zoneless timestamp.
+def _parse_layout(col: Column, layout: str) -> Column:
+    text = layout.replace("'", "")
 
-    The whole text must match and name a real calendar date and time;
-    anything else gives null.  Building the value from its parts keeps the
-    session time zone (and its daylight-saving gaps) out of the result.
-    """
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(col, pos, n).cast("int")
+    def part(letters: str) -> Column:
+        return F.substring(col, text.index(letters) + 1, len(letters))
 
+    seconds = part("ss") if "ss" in text else F.lit("0")
     return F.when(
-        col.rlike(CALL_TIME_PATTERN),
+        col.rlike(r"\A" + re.sub("[yMdHms]", lambda _: r"\d", re.escape(text)) + r"\z"),
         F.try_make_timestamp_ntz(
-            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-            F.substring(col, 18, 2).cast("decimal(16,6)"),
+            *[part(p).cast("int") for p in ("yyyy", "MM", "dd", "HH", "mm")], seconds.cast("decimal(16,6)")
         ),
     )
 
 
+def parse_call_time(col: Column, layouts: tuple[str, ...] = (CALL_TIME_LAYOUT,)) -> Column:
+    """Parse zero-padded time text as a zoneless timestamp, by the first layout that it fits.
+
+    The whole text must match and name a real calendar date and time;
+    anything else gives null.  A layout without seconds means second 0.
+    Building the value from its parts keeps the session time zone (and its
+    daylight-saving gaps) out of the result.
+    """
+    return F.coalesce(*[_parse_layout(col, layout) for layout in layouts])
+
+
 def duration_minutes(seconds: Column) -> Column:
     """Seconds / 60 to two decimals, rounding half to even on the scaled value."""
     return F.rint(seconds / 60 * 100) / 100

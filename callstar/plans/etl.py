@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstar.functions import BATCH_SIGNAL_BANDS, NOTEBOOK_SIGNAL_BANDS, parse_call_time
+from callstar.functions import BATCH_SIGNAL_BANDS, KNOWN_TIME_LAYOUTS, NOTEBOOK_SIGNAL_BANDS, parse_call_time
 from callstar.operators.clean import (
     bad_timestamp_rows,
     deduplicate,
@@ -52,6 +52,13 @@ BATCH = Preset("batch", month_as_number=False, flag_name="high_value_customer",
 NOTEBOOK = Preset("notebook", month_as_number=True, flag_name="high_value_customers", bands=NOTEBOOK_SIGNAL_BANDS)
 
 
+def filled(raw: DataFrame) -> DataFrame:
+    """Rows with both keys, their gaps filled; the median signal is that of these rows."""
+    keyed = drop_missing_keys(raw)
+    median, _ = signal_median(keyed)
+    return fill_with(fill_defaults(keyed), "signal_strength_dbm", median)
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """Batch cleaning in its fixed order.
 
@@ -59,11 +66,19 @@ def clean(raw: DataFrame) -> DataFrame:
     the exact median of the rows left; drop exact duplicates; parse the call
     time and drop rows without one; normalise flags, case and phones.
     """
-    keyed = drop_missing_keys(raw)
-    median, _ = signal_median(keyed)
-    filled = fill_with(fill_defaults(keyed), "signal_strength_dbm", median)
-    parsed = parse_timestamps(deduplicate(filled))
-    return normalize_fields(parsed).select(CLEAN_NAMES)
+    return normalize_fields(parse_timestamps(deduplicate(filled(raw)))).select(CLEAN_NAMES)
+
+
+def recovered(raw: DataFrame, layouts: tuple[str, ...] = KNOWN_TIME_LAYOUTS) -> DataFrame:
+    """Cleaned rows that :func:`clean` drops only because their time is in another of ``layouts``.
+
+    ``time_format`` names the layout that was used.
+    """
+    text = F.col("call_timestamp")
+    used = F.coalesce(*[F.when(parse_call_time(text, (layout,)).isNotNull(), F.lit(layout)) for layout in layouts])
+    lost = deduplicate(filled(raw)).where(parse_call_time(text).isNull()).withColumn("time_format", used)
+    read = lost.where(F.col("time_format").isNotNull()).withColumn("call_timestamp", parse_call_time(text, layouts))
+    return normalize_fields(read).select(*CLEAN_NAMES, "time_format")
 
 
 def validate(raw: DataFrame) -> DataFrame:
@@ -120,10 +135,7 @@ def notebook_enriched(raw: DataFrame, drop_bad_timestamps: bool = False) -> Data
     elif bad_timestamp_rows(raw).limit(1).count() > 0:
         raise ValueError("call_timestamp holds text that is not yyyy-MM-dd HH:mm:ss")
     parsed = parse_timestamps(raw, drop_unparsed=False)
-    keyed = drop_missing_keys(parsed)
-    median, _ = signal_median(keyed)
-    filled = fill_with(fill_defaults(keyed), "signal_strength_dbm", median)
-    flagged = add_validity_flags(normalize_fields(deduplicate(filled)))
+    flagged = add_validity_flags(normalize_fields(deduplicate(filled(parsed))))
     out = enrich(flagged, NOTEBOOK)
     names = [n for n in CLEAN_NAMES if n in out.columns]
     return out.select(
@@ -141,6 +153,11 @@ def cleaned_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean(read_raw_records(spark, tables_dir))
 
 
+def recovered_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls that other known time formats would add to the cleaned records."""
+    return recovered(read_raw_records(spark, tables_dir))
+
+
 def validated_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned records with validity flags; logs the invalid counts."""
     out = saved(validate(read_raw_records(spark, tables_dir)), "validated-calls")

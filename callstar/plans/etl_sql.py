@@ -7,6 +7,19 @@ query: a chain of CTEs ending in the job's output.
 
 # Cleaned rows of cdr_raw (batch order: key drop, fills with the exact
 # median, de-duplication, strict time parse, flag/case/phone normalisation).
+_NORMALIZED = r"""call_id, customer_id,
+         regexp_replace(regexp_replace(phone_number, '[^0-9]', '', 'g'), '^234', '0') AS phone_number,
+         tower_id,
+         array_to_string(list_transform(regexp_extract_all(call_type, '\p{L}+|\P{L}+'),
+             lambda w: CASE WHEN regexp_matches(w, '^\p{L}') THEN upper(w[1]) || lower(w[2:]) ELSE w END), '')
+           AS call_type,
+         call_duration_seconds, data_usage_mb, signal_strength_dbm, call_timestamp,
+         CASE WHEN lower(call_success) IN ('yes', 'true', '1', 'y') THEN true
+              WHEN lower(call_success) IN ('no', 'false', '0', 'n') THEN false END AS call_success,
+         revenue_naira, upper(network_type) AS network_type,
+         CASE WHEN lower(roaming) IN ('yes', 'true', '1', 'y') THEN true
+              WHEN lower(roaming) IN ('no', 'false', '0', 'n') THEN false END AS roaming"""
+
 CLEANED_CTE = r"""
 WITH keyed AS (
   SELECT * FROM cdr_raw WHERE customer_id IS NOT NULL AND phone_number IS NOT NULL
@@ -27,18 +40,7 @@ WITH keyed AS (
          THEN try_strptime(call_timestamp, '%Y-%m-%d %H:%M:%S') END AS call_timestamp)
   FROM deduped
 ), cleaned AS (
-  SELECT call_id, customer_id,
-         regexp_replace(regexp_replace(phone_number, '[^0-9]', '', 'g'), '^234', '0') AS phone_number,
-         tower_id,
-         array_to_string(list_transform(regexp_extract_all(call_type, '\p{L}+|\P{L}+'),
-             lambda w: CASE WHEN regexp_matches(w, '^\p{L}') THEN upper(w[1]) || lower(w[2:]) ELSE w END), '')
-           AS call_type,
-         call_duration_seconds, data_usage_mb, signal_strength_dbm, call_timestamp,
-         CASE WHEN lower(call_success) IN ('yes', 'true', '1', 'y') THEN true
-              WHEN lower(call_success) IN ('no', 'false', '0', 'n') THEN false END AS call_success,
-         revenue_naira, upper(network_type) AS network_type,
-         CASE WHEN lower(roaming) IN ('yes', 'true', '1', 'y') THEN true
-              WHEN lower(roaming) IN ('no', 'false', '0', 'n') THEN false END AS roaming
+  SELECT """ + _NORMALIZED + r"""
   FROM parsed WHERE call_timestamp IS NOT NULL
 ), validated AS (
   SELECT *, coalesce(regexp_full_match(phone_number, '[0-9]{11}'), false) AS phone_valid,
@@ -61,6 +63,19 @@ WITH keyed AS (
 """
 
 CLEANED_CALLS_SQL = CLEANED_CTE + "SELECT * FROM cleaned"
+
+RECOVERED_CALLS_SQL = CLEANED_CTE + r"""
+, reread AS (
+  SELECT d.* EXCLUDE (call_timestamp), t.call_timestamp, t.time_format
+  FROM deduped d, LATERAL (
+    SELECT CASE WHEN regexp_full_match(d.call_timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+                THEN try_strptime(d.call_timestamp, '%Y-%m-%dT%H:%M:%S')
+                WHEN regexp_full_match(d.call_timestamp, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}')
+                THEN try_strptime(d.call_timestamp, '%d/%m/%Y %H:%M') END AS call_timestamp,
+           CASE WHEN contains(d.call_timestamp, 'T') THEN 'yyyy-MM-dd''T''HH:mm:ss' ELSE 'dd/MM/yyyy HH:mm' END AS time_format
+  ) t
+)
+SELECT """ + _NORMALIZED + ", time_format FROM reread WHERE call_timestamp IS NOT NULL"
 VALIDATED_CALLS_SQL = CLEANED_CTE + "SELECT * FROM validated"
 ENRICHED_CALLS_SQL = CLEANED_CTE + "SELECT * FROM enriched"
 VALIDATION_SUMMARY_SQL = CLEANED_CTE + """

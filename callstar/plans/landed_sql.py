@@ -85,3 +85,20 @@ CONFORM_SCHEMA_SQL = " UNION ALL ".join(
     f"WHERE {c} IS NOT NULL AND {cond}"
     for c, cond in _CHECKS.items()
 )
+
+_CONFORMED = ", ".join(
+    f"CASE WHEN {c} IS NULL OR {_CHECKS[c]} THEN NULL ELSE {value} END AS {c}" if c in _CHECKS else c
+    for c in (name.strip() for name in _LANDED.split(","))
+    for value in [{
+        "call_id": "lower(call_id)",
+        "signal_strength_dbm": "CAST(round(signal_strength_dbm) AS INTEGER)",
+        "call_month": "CAST(call_month AS INTEGER)",
+        "call_hour": "CAST(call_hour AS INTEGER)",
+        "revenue_naira": "CAST(CAST(revenue_naira AS VARCHAR) AS DECIMAL(10,2))",
+    }.get(c, c)]
+)
+
+LANDING_TABLE_SQL = f"""
+WITH conformed AS (SELECT DISTINCT {_CONFORMED} FROM cdr_landed)
+SELECT * FROM conformed WHERE call_id IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY call_id) = 1"""

@@ -1,105 +1,105 @@
-"""Hourly traffic per tower as a stateful stream over the ingested records.
+"""Hourly traffic per tower as a stream over the ingested records.
 
 A record replaced by a later version must stop counting in its old hour
 and count in the new one, and no record is ever too late, so a windowed
 streaming aggregation (which only adds, and drops late rows once a
-watermark passes) cannot express it.  Instead a state per call id
-(``applyInPandasWithState``) remembers the version currently counted and
-its hour; when a strictly newer version arrives it emits -1 for the old
-hour and +1 for the new one.  Re-read or replayed records are not newer,
-so they emit nothing, which makes the stream safe to restart.  Deltas are
-written per micro-batch into folders a replay replaces, and the hourly
-table is their exact sum.
+watermark passes) cannot express it.  Instead each micro-batch is reduced
+to the newest version per call id and joined to the versions counted
+before.  A newer one takes its predecessor out of its hour and counts in its
+own; a record that was read before is not newer and changes nothing.
+
+Every micro-batch writes two folders that a replay replaces: the versions it
+counted, and what they change per tower and hour.  The hourly table is the
+exact sum of the changes, so it reads no call records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from callstar.functions import parse_call_time
+from callstar.functions import exact_money, parse_call_time
 from callstar.streaming.ingest import RECORD_SCHEMA, StreamFolders
 
-DELTA_SCHEMA = "tower_id string, window_start timestamp_ntz, calls bigint, revenue double, revenue_rows bigint"
-STATE_SCHEMA = (
-    "arrived_at timestamp_ntz, file_name string, line_no int, "
-    "tower_id string, window_start timestamp_ntz, revenue double"
+_VERSION = "struct<arrived_at: timestamp_ntz, file_name: string, line_no: int>"
+_COUNTED = "struct<tower_id: string, window_start: timestamp_ntz, revenue: decimal(20,6)>"
+COUNTED_SCHEMA = f"call_id string, version {_VERSION}, counted {_COUNTED}, replaced {_COUNTED}, batch_id bigint"
+CHANGE_SCHEMA = (
+    "tower_id string, window_start timestamp_ntz, calls bigint, revenue decimal(38,6), revenue_rows bigint, batch_id bigint"
 )
-_DELTA_COLUMNS = ["tower_id", "window_start", "calls", "revenue", "revenue_rows"]
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _delta(tower, window, sign: int, revenue) -> dict:
-    rev = _none(revenue)
-    return {
-        "tower_id": _none(tower), "window_start": window, "calls": sign,
-        "revenue": None if rev is None else sign * float(rev), "revenue_rows": 0 if rev is None else sign,
-    }
-
-
-def track_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per call id: move the call's contribution when a newer version arrives."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["arrived_at", "file_name", "line_no"]).iloc[-1]
-    version = (best["arrived_at"].to_pydatetime(), best["file_name"], int(best["line_no"]))
-    deltas = []
-    if state.exists:
-        old = state.get
-        if version <= (old[0], old[1], old[2]):
-            return
-        if old[4] is not None:
-            deltas.append(_delta(old[3], old[4], -1, old[5]))
-    window = best["window_start"]
-    window = None if pd.isna(window) else window.to_pydatetime()
-    if window is not None:
-        deltas.append(_delta(best["tower_id"], window, 1, best["revenue_naira"]))
-    state.update((*version, _none(best["tower_id"]), window, _none(best["revenue_naira"])))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=_DELTA_COLUMNS)
 
 
 def _hour(ts: Column) -> Column:
-    """The full hour of a time; null for null, so a correction without a readable time still reaches the state."""
+    """The full hour of a time; null for null, so a correction without a readable time still replaces its predecessor."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def start_hourly(spark: SparkSession, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
-    """Stream the ingested records into hourly deltas (state kept per call id)."""
-    records = (
-        spark.readStream.schema(RECORD_SCHEMA).parquet(folders.records)
-        .where(F.col("call_id").isNotNull())
-        .select("call_id", "arrived_at", "file_name", "line_no", "tower_id", "revenue_naira",
-                _hour(parse_call_time(F.col("call_timestamp"))).alias("window_start"))
+def newly_counted(records: DataFrame, before: DataFrame) -> DataFrame:
+    """The newest version per call id of ``records`` where it is newer than those in ``before``.
+
+    ``replaced`` holds what the call counted as until now, null for a new call.
+    """
+    counted = F.struct(
+        "tower_id", _hour(parse_call_time(F.col("call_timestamp"))).alias("window_start"),
+        exact_money(F.col("revenue_naira")).alias("revenue"),
+    )
+    versions = records.where(F.col("call_id").isNotNull()).select(
+        "call_id", F.struct("arrived_at", "file_name", "line_no").alias("version"), counted.alias("counted")
+    )
+    newest = versions.groupBy("call_id").agg(F.max("version").alias("version"), F.max_by("counted", "version").alias("counted"))
+    known = before.join(newest.select("call_id"), "call_id", "left_semi").groupBy("call_id").agg(
+        F.max("version").alias("_version"), F.max_by("counted", "version").alias("replaced")
+    )
+    joined = newest.join(known, "call_id", "left")
+    return joined.where(F.col("_version").isNull() | (F.col("version") > F.col("_version"))).drop("_version")
+
+
+def hourly_changes(counted: DataFrame) -> DataFrame:
+    """Calls and revenue that newly counted versions add to and take from each tower and hour."""
+    signed = F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("counted").alias("call")),
+        F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("call")),
     )
-    deltas = records.groupBy("call_id").applyInPandasWithState(
-        track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    rows = counted.select(F.inline(signed)).where(F.col("call.window_start").isNotNull())
+    return rows.groupBy("call.tower_id", "call.window_start").agg(
+        F.sum("sign").alias("calls"),
+        F.sum(F.when(F.col("sign") > 0, F.col("call.revenue")).otherwise(-F.col("call.revenue"))).cast("decimal(38,6)").alias("revenue"),
+        F.sum(F.when(F.col("call.revenue").isNotNull(), F.col("sign")).otherwise(0)).alias("revenue_rows"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folders.root}/hourly_deltas/batch_id={batch_id}")
 
-    writer = deltas.writeStream.foreachBatch(write).option("checkpointLocation", f"{folders.root}/_hourly_checkpoint")
+def count_batch(records: DataFrame, batch_id: int, folders: StreamFolders) -> None:
+    """Count one micro-batch; a replay of the same batch id rewrites the same folders."""
+    spark = records.sparkSession
+    versions, changes = f"{folders.root}/hourly_versions", f"{folders.root}/hourly_changes"
+    if batch_id > 0:
+        before = spark.read.schema(COUNTED_SCHEMA).parquet(versions).where(F.col("batch_id") < batch_id)
+    else:
+        before = spark.createDataFrame([], COUNTED_SCHEMA)
+    here = f"{versions}/batch_id={batch_id}"
+    newly_counted(records, before.select("call_id", "version", "counted")).write.mode("overwrite").parquet(here)
+    stored = spark.read.schema(COUNTED_SCHEMA).parquet(here)
+    hourly_changes(stored).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+
+def start_hourly(spark: SparkSession, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
+    """Stream the ingested records into hourly changes."""
+    writer = (
+        spark.readStream.schema(RECORD_SCHEMA).parquet(folders.records).writeStream
+        .foreachBatch(lambda records, batch_id: count_batch(records, batch_id, folders))
+        .option("checkpointLocation", f"{folders.root}/_hourly_checkpoint")
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def hourly_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Calls and revenue per tower and hour: the exact sum of all deltas."""
-    deltas = spark.read.schema(DELTA_SCHEMA + ", batch_id bigint").parquet(f"{folders.root}/hourly_deltas")
-    agg = deltas.groupBy("tower_id", "window_start").agg(
-        F.sum("calls").alias("calls"),
-        F.sum(F.col("revenue").cast("decimal(20,6)")).alias("_rev"),
-        F.sum("revenue_rows").alias("_rev_rows"),
+    """Calls and revenue per tower and hour: the exact sum of all changes."""
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{folders.root}/hourly_changes")
+    total = changes.groupBy("tower_id", "window_start").agg(
+        F.sum("calls").alias("calls"), F.sum("revenue").alias("_revenue"), F.sum("revenue_rows").alias("_revenue_rows")
     )
-    return agg.where(F.col("calls") > 0).select(
-        "tower_id", "window_start", F.col("calls").cast("bigint").alias("calls"),
-        F.when(F.col("_rev_rows") > 0, F.col("_rev").cast("double")).alias("revenue"),
+    return total.where(F.col("calls") > 0).select(
+        "tower_id", "window_start", "calls", F.when(F.col("_revenue_rows") > 0, F.col("_revenue").cast("double")).alias("revenue")
     )

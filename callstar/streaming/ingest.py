@@ -6,7 +6,9 @@ Each micro-batch is parsed with the batch CSV rules and written with
 with the query's checkpoint every line lands exactly once even across
 restarts.  A file's header may reach a later micro-batch than some of its
 lines: headers are kept as state, and lines waiting for theirs are parked
-and parsed in the batch where the header arrives.
+and parsed in the batch where the header arrives.  Each batch passes on only
+the lines that still wait, in one of two folders taken in turn, so a replay
+finds what its predecessor left and parsed lines are not kept.
 
 The latest version of each call id is the maximum by (arrival, file name,
 line) over everything written, which does not depend on how lines were
@@ -59,18 +61,14 @@ class StreamFolders:
     def headers(self) -> str:
         return f"{self.root}/headers"
 
-    @property
-    def pending(self) -> str:
-        return f"{self.root}/pending"
+    def waiting(self, batch_id: int) -> str:
+        """Lines without a header after this batch; the batch after the next replaces them."""
+        return f"{self.root}/waiting/{'odd' if batch_id % 2 else 'even'}"
 
 
-def _read(spark: SparkSession, path: str, schema: str, upto: int | None = None, before: int | None = None) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str, upto: int | None = None) -> DataFrame:
     df = spark.read.schema(schema).parquet(path)
-    if upto is not None:
-        df = df.where(F.col("batch_id") <= upto)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df
+    return df if upto is None else df.where(F.col("batch_id") <= upto)
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
@@ -80,19 +78,16 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
 def process_batch(lines: DataFrame, batch_id: int, folders: StreamFolders) -> None:
     """Parse one micro-batch; replaying the same batch id rewrites the same folders."""
     spark = lines.sparkSession
-    lines = lines.select(*[c.split()[0] for c in LINE_SCHEMA.split(", ")]).withColumn("batch_id", F.lit(batch_id))
+    lines = lines.select(*[c.split()[0] for c in LINE_SCHEMA.split(", ")])
     _write(lines.where(F.col("line_no") == 1), folders.headers, batch_id)
-    headers = _read(spark, folders.headers, STATE_LINE_SCHEMA, upto=batch_id)
-    new_headers = headers.where(F.col("batch_id") == batch_id).select("file_name")
-    waiting = _read(spark, folders.pending, STATE_LINE_SCHEMA, before=batch_id) if batch_id > 0 else None
+    headers = _read(spark, folders.headers, STATE_LINE_SCHEMA, upto=batch_id).drop("batch_id")
     body = lines.where(F.col("line_no") > 1)
-    if waiting is not None:
-        body = body.unionByName(waiting.join(new_headers, "file_name", "left_semi"))
+    if batch_id > 0:
+        body = body.unionByName(spark.read.schema(LINE_SCHEMA).parquet(folders.waiting(batch_id - 1)))
     known = headers.select("file_name").distinct()
     ready = body.join(known, "file_name", "left_semi")
-    _write(body.join(known, "file_name", "left_anti"), folders.pending, batch_id)
-    candidate = ready.unionByName(headers.join(ready.select("file_name").distinct(), "file_name", "left_semi"))
-    candidate = candidate.drop("batch_id").persist()
+    body.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(folders.waiting(batch_id))
+    candidate = ready.unionByName(headers.join(ready.select("file_name").distinct(), "file_name", "left_semi")).persist()
     records = feed.parsed_records(candidate, keep=("arrived_at",))
     _write(records.withColumn("batch_id", F.lit(batch_id)), folders.records, batch_id)
     _write(feed.quarantined_lines(candidate).withColumn("batch_id", F.lit(batch_id)), folders.quarantine, batch_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -24,6 +25,8 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -6,9 +6,12 @@ import contextlib
 import io
 import os
 
+import pytest
+
 from callstar import cli
 from callstar.plans import etl, reports
 from callstar.session import scale_settings
+from callstar.sources import sinks
 
 
 def test_list_and_run(spark, sf0001, tmp_out):
@@ -21,6 +24,19 @@ def test_list_and_run(spark, sf0001, tmp_out):
     assert spark.read.parquet(target).count() == 13
 
 
+def test_daily_job_from_csv_into_named_outputs(spark, sf0001, tmp_out):
+    raw, csv_dir, url = os.path.join(tmp_out, "raw"), os.path.join(tmp_out, "calls"), sinks.local_database("runner")
+    spark.read.parquet(f"{sf0001}/cdr_raw.parquet").write.option("header", "true").csv(raw)
+    assert cli.main([
+        "run", "batch-etl", "--tables", sf0001, "--out", os.path.join(tmp_out, "out"), "--raw-csv", raw,
+        "--csv-dir", csv_dir, "--jdbc-url", url, "--jdbc-table", "landed_calls",
+    ]) == 0
+    rows = sinks.read_csv(spark, csv_dir).count()
+    assert 0 < rows == sinks.read_jdbc(spark, sinks.JdbcTarget(url, "landed_calls")).count()
+    with pytest.raises(SystemExit):
+        cli.main(["run", "preview", "--tables", sf0001, "--out", tmp_out, "--csv-dir", csv_dir])
+
+
 def test_scale_settings():
     conf = scale_settings(executor_cores_total=4000, input_bytes=100 * 1024**4)
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (200 * 1024**2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from callstar.functions import KNOWN_TIME_LAYOUTS, parse_call_time
 from callstar.plans import etl, etl_sql
 from tests.compare import assert_same
 
@@ -27,6 +28,19 @@ def test_odd_tables(spark, odd_dir):
     assert_same(etl.enriched_calls(spark, odd_dir), odd_dir, etl_sql.ENRICHED_CALLS_SQL)
 
 
+def test_recovered_calls_match_sql(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_same(etl.recovered_calls(spark, d), d, etl_sql.RECOVERED_CALLS_SQL)
+
+
+def test_time_layouts(spark):
+    # Made-up time texts.
+    texts = ["2024-02-29 10:00:01", "2023-02-29T10:00:00", "2024-02-29T10:00:00", "31/12/2024 23:59", "1/12/2024 23:59", "12/31/2024 23:59", None]
+    times = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    read = times.select("i", parse_call_time(F.col("t"), KNOWN_TIME_LAYOUTS).cast("string").alias("t")).orderBy("i").collect()
+    assert [r["t"] for r in read] == ["2024-02-29 10:00:01", None, "2024-02-29 10:00:00", "2024-12-31 23:59:00", None, None, None]
+
+
 def test_validate_keeps_rows(spark, sf001):
     cleaned = etl.cleaned_calls(spark, sf001).count()
     assert etl.validated_calls(spark, sf001).count() == cleaned

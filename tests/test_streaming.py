@@ -89,3 +89,34 @@ def test_hourly_stream_state_across_restarts(spark, sf0001, tmp_out):
         )
 
     assert rows(got) == rows(want)
+
+
+def test_correction_without_time_leaves_its_hour(spark, tmp_out):
+    from callstar.streaming import hourly
+
+    # Made-up records: call b is corrected to another hour, call a to a time that cannot be read.
+    folders = ingest.StreamFolders(tmp_out)
+    batches = [
+        [("a", 1, "2024-04-01 10:05:00", 5.0), ("b", 1, "2024-04-01 10:59:59", None), ("c", 3, "2024-04-01 11:00:00", 1.0)],
+        [("a", 2, "soon", 5.0), ("b", 2, "2024-04-01 11:00:00", 2.0), ("c", 2, "2024-04-01 10:00:00", 9.0)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        records = spark.createDataFrame(rows, "call_id string, line_no int, call_timestamp string, revenue_naira double")
+        records = records.selectExpr("*", "'t' AS tower_id", "'f' AS file_name", "TIMESTAMP_NTZ'2024-04-02 00:00:00' AS arrived_at")
+        for _ in range(2):  # a replay changes nothing
+            hourly.count_batch(records, batch_id, folders)
+    got = [(r["window_start"].hour, r["calls"], r["revenue"]) for r in hourly.hourly_table(spark, folders).collect()]
+    assert got == [(11, 2, 3.0)]
+
+
+def test_parsed_lines_are_not_kept_waiting(spark, sf0001, tmp_out):
+    lines = spark.read.parquet(f"{sf0001}/cdr_feed_lines.parquet")
+    folders = ingest.StreamFolders(tmp_out)
+    ingest.process_batch(lines.where("line_no > 1"), 0, folders)
+    assert spark.read.parquet(folders.waiting(0)).count() == lines.where("line_no > 1").count()
+    ingest.process_batch(lines.where("line_no = 1"), 1, folders)
+    ingest.process_batch(lines.limit(0), 2, folders)
+    known = lines.where("line_no = 1").select("file_name")
+    headless = lines.where("line_no > 1").join(known, "file_name", "left_anti").count()
+    assert [spark.read.parquet(folders.waiting(i)).count() for i in (1, 2)] == [headless, headless]
+    _same(ingest.latest_versions(spark, folders), _expected_latest(lines))

@@ -1,11 +1,14 @@
 """Mixing sources to target weights by hash thresholds.
 
 Each document has a fixed hash of its id.  A source gives the documents with
-the smallest hashes, as many as its budget of words allows, so a smaller
-budget always takes a subset of a larger one and a rerun takes the same
-documents.  The threshold comes from histograms: words are summed by source
-and hash bucket, the bucket in which the budget ends is split again, and the
-last few documents are settled one by one.  No document is ever sorted or
+the smallest hashes until its budget of words ends; a smaller budget has a
+lower threshold, and a rerun takes the same documents.  Documents that are too
+long for the words left are passed over and later ones are taken, unless one
+of the long ones ends nearer the budget.
+
+The threshold comes from histograms: words are summed by source and hash
+bucket, the bucket in which the budget ends is split again, and the documents
+around the threshold are settled one by one.  No document is ever sorted or
 moved; only histograms leave the tasks.
 
 The sources of a mix are a configured list, so one row per source is held on
@@ -28,18 +31,28 @@ MAX_COPIES = 2
 
 _HASH_BITS = 60
 _BUCKET_BITS = 10
-# A bucket with at most this many documents is settled document by document.
+_HASHES = 1 << _HASH_BITS
+# At most this many documents of a source are settled one by one at a time.
 SETTLED_DOCUMENTS = 512
 
 
+class Stretch(NamedTuple):
+    """Documents with hashes from ``start`` to ``below`` (exclusive) and ``least`` to ``most`` words."""
+
+    start: int
+    below: int
+    least: int
+    most: int
+
+
 class Budget(NamedTuple):
-    """What one source gives: every document ``copies`` times, and once more those chosen by hash."""
+    """What one source gives: every document ``copies`` times, and once more those in ``stretches`` or ``settled``."""
 
     source: str | None
     source_size: int
     target: float
     copies: int
-    below: int
+    stretches: list[Stretch]
     settled: list[int]
 
 
@@ -76,55 +89,89 @@ def _hash(doc_id: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - _HASH_BITS)
 
 
+def _single() -> Column:
+    """Tells one document from others; rows that share an id may differ in size."""
+    return F.xxhash64("hash", "size")
+
+
 class _Open(NamedTuple):
-    """A source whose threshold lies in the hash bucket ``prefix``; ``room`` words are left for that bucket."""
+    """A source with ``room`` words left for the documents in ``among``."""
 
-    prefix: int
-    room: float
+    among: Stretch
+    room: int
 
 
-def _thresholds(sizes: DataFrame, room: dict[str | None, float]) -> dict[str | None, tuple[int, list[int]]]:
-    """Per source the hash below which documents are taken, and single hashes taken beyond it."""
-    spark = sizes.sparkSession
-    open_ = {s: _Open(0, r) for s, r in room.items() if r > 0}
-    found: dict[str | None, tuple[int, list[int]]] = {s: (0, []) for s in room}
-    left = _HASH_BITS
+def _documents_among(sizes: DataFrame, open_: dict[str | None, _Open]) -> DataFrame:
+    searched = sizes.sparkSession.createDataFrame(
+        [(s, *o.among) for s, o in open_.items()], "_source string, start long, below long, least long, most long"
+    )
+    rows = sizes.join(F.broadcast(searched), F.col("source").eqNullSafe(F.col("_source")))  # one row per source
+    return rows.where("hash >= start AND hash < below AND size BETWEEN least AND most").select("source", "hash", "size")
 
-    def boundary_rows(at: dict[str | None, _Open], bits: int) -> DataFrame:
-        prefixes = spark.createDataFrame([(s, o.prefix) for s, o in at.items()], "source string, prefix long")
-        rows = sizes.alias("d").join(F.broadcast(prefixes.alias("p")), F.col("d.source").eqNullSafe(F.col("p.source")))
-        return rows.where(F.shiftright("hash", bits) == F.col("prefix")).select("d.source", "hash", "size")
 
+def _whole_buckets(sizes: DataFrame, open_: dict[str | None, _Open],
+                   stretches: dict[str | None, list[Stretch]]) -> dict[str | None, _Open]:
+    """Add to ``stretches`` what fits up to the threshold; returns the few documents from there on, by source."""
+    settle: dict[str | None, _Open] = {}
+    width = _HASH_BITS
     while open_:
-        width = left - _BUCKET_BITS
-        counted = boundary_rows(open_, left).groupBy("source", F.shiftright("hash", width).alias("bucket")).agg(
+        width -= _BUCKET_BITS
+        counted = _documents_among(sizes, open_).groupBy("source", F.shiftright("hash", width).alias("bucket")).agg(
             F.sum("size").alias("size"), F.count("*").alias("documents")
         )
         buckets: dict[str | None, list] = {s: [] for s in open_}
         for row in counted.collect():  # at most 1,024 rows a source
             buckets[row["source"]].append((row["bucket"], row["size"], row["documents"]))
-        settle: dict[str | None, _Open] = {}
         split: dict[str | None, _Open] = {}
-        for source, (_, words) in open_.items():
-            for bucket, size, docs in sorted(buckets[source]):
-                if size > words:
-                    small = docs <= SETTLED_DOCUMENTS or width == 0
-                    (settle if small else split)[source] = _Open(bucket, words)
-                    found[source] = (bucket << width, [])
-                    break
-                words -= size
-                found[source] = ((bucket + 1) << width, [])
-        if settle:
-            last: dict[str | None, list] = {s: [] for s in settle}
-            for row in boundary_rows(settle, width).groupBy("source", "hash").agg(F.sum("size").alias("size")).collect():
-                last[row["source"]].append((row["hash"], row["size"]))
-            for source, (_, words) in settle.items():
-                for hash_, size in sorted(last[source]):
-                    if size <= words:
-                        words -= size
-                        found[source][1].append(hash_)
-        open_, left = split, width
-    return found
+        for source, (among, room) in open_.items():
+            found, at = sorted(buckets[source]), 0
+            while at < len(found) and found[at][1] <= room:
+                room -= found[at][1]
+                at += 1
+            # Where each bucket from the threshold on starts, and the end of the last one.
+            starts = [max(among.start, bucket << width) for bucket, _, _ in found[at:]] + [among.below]
+            if starts[0] > among.start:
+                stretches[source].append(among._replace(below=starts[0]))
+            if at == len(found):  # all fit
+                settle[source] = _Open(among._replace(start=among.below), room)
+                continue
+            documents, taken = found[at][2], 1
+            if documents > SETTLED_DOCUMENTS and width:
+                split[source] = _Open(among._replace(start=starts[0], below=starts[1]), room)
+                continue
+            while at + taken < len(found) and documents + found[at + taken][2] <= SETTLED_DOCUMENTS:
+                documents += found[at + taken][2]
+                taken += 1
+            settle[source] = _Open(among._replace(start=starts[0], below=starts[taken]), room)
+        open_ = split
+    return settle
+
+
+def _choices(sizes: DataFrame, room: dict[str | None, int]) -> dict[str | None, tuple[list[Stretch], list[int]]]:
+    """Per source the stretches and single documents that come nearest to ``room`` words."""
+    stretches: dict[str | None, list[Stretch]] = {s: [] for s in room}
+    settled: dict[str | None, list[int]] = {s: [] for s in room}
+    left = dict(room)
+    over: dict[str | None, tuple[int, list[Stretch], list[int]]] = {}  # the choice that ends least above the room
+    open_ = {s: _Open(Stretch(0, _HASHES, 0, (1 << 63) - 1), r) for s, r in room.items() if r > 0}
+    while open_:
+        settle = _whole_buckets(sizes, open_, stretches)
+        open_ = {}
+        singles: dict[str | None, list] = {s: [] for s in settle}
+        rows = _documents_among(sizes, settle).groupBy("source", "hash", "size").agg(F.count("*").alias("rows"))
+        for row in rows.withColumn("single", _single()).collect():
+            singles[row["source"]].append((row["hash"], row["size"] * row["rows"], row["single"]))
+        for source, (among, words) in settle.items():
+            for _, size, single in sorted(singles[source]):
+                if size <= words:
+                    words -= size
+                    settled[source].append(single)
+                elif source not in over or size - words < over[source][0]:
+                    over[source] = (size - words, list(stretches[source]), [*settled[source], single])
+            left[source] = words
+            if words and among.below < _HASHES:
+                open_[source] = _Open(Stretch(among.below, _HASHES, 1, words), words)
+    return {s: over[s][1:] if s in over and over[s][0] < left[s] else (stretches[s], settled[s]) for s in room}
 
 
 def budgets(sizes: DataFrame, **shares) -> list[Budget]:
@@ -132,29 +179,34 @@ def budgets(sizes: DataFrame, **shares) -> list[Budget]:
     totals = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = target_sizes(totals, **shares)
     copies = {s: int(targets[s] // totals[s]) if totals[s] else 0 for s in totals}
-    thresholds = _thresholds(sizes, {s: targets[s] - copies[s] * totals[s] for s in totals})
-    return [Budget(s, totals[s], targets[s], copies[s], *thresholds[s]) for s in totals]
+    choices = _choices(sizes, {s: int(targets[s] - copies[s] * totals[s]) for s in totals})
+    return [Budget(s, totals[s], targets[s], copies[s], *choices[s]) for s in totals]
 
 
 def with_copies(docs: DataFrame, plan: list[Budget]) -> DataFrame:
-    """``docs`` with ``_copies`` (0 to 2), and its source's ``source_size`` and ``target``."""
-    schema = "_source string, source_size long, target double, copies long, below long, settled array<long>"
+    """``docs`` (source, hash, size and others) with ``_copies`` (0 to 2), and its source's ``source_size`` and ``target``."""
+    schema = ("_source string, source_size long, target double, copies long, "
+              "stretches array<struct<start: long, below: long, least: long, most: long>>, settled array<long>")
     rows = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))  # one row per source
-    hash_ = _hash(F.col("doc_id"))
-    chosen = (hash_ < F.col("below")) | F.array_contains("settled", hash_)
+    hash_, size = F.col("hash"), F.col("size")
+    chosen = F.exists("stretches", lambda s: (hash_ >= s.start) & (hash_ < s.below) & size.between(s.least, s.most))
+    chosen = chosen | F.array_contains("settled", _single())
     joined = docs.join(rows, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copies", F.col("copies") + chosen.cast("long")).drop("_source", "copies", "below", "settled")
+    return joined.withColumn("_copies", F.col("copies") + chosen.cast("long")).drop("_source", "copies", "stretches", "settled")
+
+
+def _measures() -> list[Column]:
+    return [word_count(F.col("text")).alias("size"), _hash(F.col("doc_id")).alias("hash")]
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    counted = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return saved(counted.withColumn("hash", _hash(F.col("doc_id"))), "mix-sizes")
+    return saved(docs.select("doc_id", "source", *_measures()), "mix-sizes")
 
 
 def mixed_documents(docs: DataFrame, **shares) -> DataFrame:
     """The rows of ``docs`` in the mix, each as often as the mix takes it."""
     plan = budgets(_sizes(docs), **shares)
-    rows = with_copies(docs.select("doc_id", "source", F.struct(*docs.columns).alias("_doc")), plan)
+    rows = with_copies(docs.select("source", *_measures(), F.struct(*docs.columns).alias("_doc")), plan)
     return rows.select("_doc", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).select("_doc.*")
 
 

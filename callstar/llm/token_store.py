@@ -31,9 +31,7 @@ END_OF_TEXT = (0).to_bytes(4, "little")
 BLOCK_TOKENS = 1_000_000
 # A rule is stored in 8 bytes and saves one 2-byte symbol at each use.
 MIN_USES = 8
-# Rounds end once a round shortens the block by less than this share.
-MIN_GAIN = 0.02
-_TABLE_BITS = 17
+_TABLE_BITS = 18
 
 BLOCK_SCHEMA = (
     "part int, block int, part_start bigint, doc_ids array<bigint>, token_counts array<bigint>, "
@@ -59,44 +57,61 @@ class Grammar(NamedTuple):
         return lengths
 
 
-def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most_rules: int) -> tuple[np.ndarray, np.ndarray]:
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs * -7046029254386353131) >> (64 - _TABLE_BITS)) & ((1 << _TABLE_BITS) - 1)
+
+
+def _frequent_pairs(symbols: np.ndarray, live: np.ndarray, most_rules: int) -> tuple[np.ndarray, np.ndarray]:
     """Places where a frequent pair is replaced, and each place's number among the new rules.
 
-    Pairs are counted in a hashed table in which each slot stands for one
-    pair.  Where two frequent pairs overlap the more frequent one is taken,
-    and in a run of one symbol every second place.
+    In a run of one symbol every second place counts.  Where two frequent
+    pairs overlap the more frequent one is taken, so the most frequent pair
+    always gets a rule.  Frequent pairs are looked up in a hashed table; one
+    whose slot another frequent pair holds waits until that one is replaced.
+
+    ``live`` marks the places where a pair to be counted begins.  Rare pairs
+    are taken out of it, as a pair of given symbols never gets more frequent.
     """
-    pair = (symbols[:-1] << 32) | symbols[1:]
-    slot = ((pair * -7046029254386353131) >> (64 - _TABLE_BITS)) & ((1 << _TABLE_BITS) - 1)
-    owner = np.zeros(1 << _TABLE_BITS, np.int64)
-    owner[slot] = pair
-    ours = np.flatnonzero((owner[slot] == pair) & ~last[:-1])
-    uses = np.bincount(slot[ours], minlength=1 << _TABLE_BITS).astype(np.int32)
-    frequent = uses[slot[ours]]
-    ours, frequent = ours[frequent >= MIN_USES], frequent[frequent >= MIN_USES]
-    if len(ours) == 0:
-        return ours, ours
-    # Neighbours in ``ours`` overlap if their places are adjacent.
-    touching = np.diff(ours) == 1
-    starts = np.r_[True, ~touching | (frequent[1:] != frequent[:-1])]
-    place = np.arange(len(ours))
+    near = np.flatnonzero(live)
+    pair = (symbols[near] << 32) | symbols[near + 1]
+    ordered = np.sort(pair)
+    kinds = ordered[MIN_USES - 1:]
+    kinds = np.unique(kinds[kinds == ordered[:len(kinds)]])
+    if len(kinds) == 0:
+        return kinds, kinds
+    kind_in = np.full(1 << _TABLE_BITS, -1, np.int32)
+    kind_in[_slots(kinds)] = np.arange(len(kinds))
+    kind = kind_in[_slots(pair)]
+    live[near[kind < 0]] = False
+    found = kinds[kind] == pair
+    at, kind = near[found], kind[found]
+    # Neighbours in ``at`` overlap if their places are adjacent.
+    starts = np.r_[True, (np.diff(at) != 1) | (kind[1:] != kind[:-1])]
+    place = np.arange(len(at))
     chosen = (place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 0
-    chosen[:-1] &= ~(touching & chosen[1:] & (frequent[1:] > frequent[:-1]))
-    chosen[1:] &= ~(touching & chosen[:-1] & (frequent[:-1] > frequent[1:]))
-    at = ours[chosen]
-    slot = slot[at]
-    uses = np.bincount(slot, minlength=1 << _TABLE_BITS)
+    uses = np.bincount(kind[chosen], minlength=len(kinds))
+    chosen &= uses[kind] >= MIN_USES
+    at, kind = at[chosen], kind[chosen]
+    rank = np.empty(len(kinds), np.int32)
+    rank[np.argsort(uses, kind="stable")] = np.arange(len(kinds))
+    touching, higher = np.diff(at) == 1, np.diff(rank[kind]) > 0
+    chosen = np.ones(len(at), bool)
+    chosen[:-1] &= ~(touching & higher)
+    chosen[1:] &= ~(touching & ~higher & chosen[:-1])
+    at, kind = at[chosen], kind[chosen]
+    uses = np.bincount(kind, minlength=len(kinds))
     kept = np.flatnonzero(uses >= MIN_USES)
     kept = kept[np.argsort(-uses[kept], kind="stable")[:most_rules]]
-    number = np.full(1 << _TABLE_BITS, -1, np.int32)
+    number = np.full(len(kinds), -1, np.int32)
     number[kept] = np.arange(len(kept))
-    new = number[slot]
+    new = number[kind]
     return at[new >= 0], new[new >= 0]
 
 
 def compress(ids: np.ndarray, token_counts: np.ndarray) -> Grammar:
     """Re-Pair over documents of ``token_counts`` ids laid end to end; no rule spans two documents.
 
+    Rounds go on until no frequent pair is left or all symbols are in use.
     Symbols stay below 65,536 if the ids do, so that they fit in two bytes.
     """
     symbols = ids.astype(np.int64)
@@ -104,22 +119,21 @@ def compress(ids: np.ndarray, token_counts: np.ndarray) -> Grammar:
     limit = 1 << (16 if first_rule <= 1 << 16 else 31)
     last = np.zeros(len(symbols), bool)
     last[np.cumsum(token_counts) - 1] = True
+    live = ~last
     rules = np.empty((0, 2), np.int64)
     while len(symbols) > 1 and first_rule + len(rules) < limit:
-        at, number = _frequent_pairs(symbols, last, limit - first_rule - len(rules))
+        at, number = _frequent_pairs(symbols, live, limit - first_rule - len(rules))
         if len(at) == 0:
             break
         pairs = np.empty((number.max() + 1, 2), np.int64)
         pairs[number] = np.stack([symbols[at], symbols[at + 1]], 1)
-        gain = len(at) / len(symbols)
         symbols[at] = first_rule + len(rules) + number
         last[at] = last[at + 1]
+        live[at], live[at - 1] = ~last[at], ~last[at - 1]
         rules = np.concatenate([rules, pairs])
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
-        symbols, last = symbols[stay], last[stay]
-        if gain < MIN_GAIN:
-            break
+        symbols, last, live = symbols[stay], last[stay], live[stay]
     return Grammar(symbols, np.diff(np.flatnonzero(last), prepend=-1), first_rule, rules)
 
 

@@ -85,6 +85,16 @@ def test_grammar_shrinks_runs_and_repeats():
     assert (token_store.expand(grammar.symbols, grammar.first_rule, grammar.rules, grammar.rule_lengths) == ids).all()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(6)
+    phrases = rng.integers(1, 3000, (4000, 6))
+    ids = np.concatenate([phrases[np.minimum(rng.zipf(1.3, 40_000), 4000) - 1].ravel(), rng.integers(1, 3000, 200_000), [0]])
+    grammar = token_store.compress(ids.astype(np.uint32), np.array([len(ids)]))
+    assert (token_store.expand(grammar.symbols, grammar.first_rule, grammar.rules, grammar.rule_lengths) == ids).all()
+    left = Counter(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist()))
+    assert max(n for (a, b), n in left.items() if a != b) < token_store.MIN_USES
+
+
 def test_ranking_separates_held_out_documents():
     rng = random.Random(1)
     good = [_words(rng, rng.randint(30, 300)) for _ in range(300)]

@@ -14,7 +14,21 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from callstar.plans import approx, batch, daily_load, etl, feed, groups, landed, profiling, reports, warehouse
+from callstar.plans import (
+    approx,
+    batch,
+    daily_load,
+    dashboards,
+    etl,
+    feed,
+    groups,
+    history,
+    landed,
+    overlaps,
+    profiling,
+    reports,
+    warehouse,
+)
 from callstar.sources.sinks import JdbcTarget
 from callstar.streaming import ingest
 
@@ -34,6 +48,12 @@ JOBS = {
     "daily-data-quality": reports.daily_data_quality_job,
     "customer-monthly-usage": reports.customer_monthly_usage_job,
     "tower-signal-report": reports.tower_signal_report_job,
+    "tier-history": history.tier_history_job,
+    "tower-peak-load": overlaps.tower_peak_load_job,
+    "simultaneous-number-use": overlaps.simultaneous_number_use_job,
+    "finance-dashboard": dashboards.finance_dashboard_job,
+    "customer-service-dashboard": dashboards.customer_service_dashboard_job,
+    "network-operations": dashboards.network_operations_job,
     "profile-columns": profiling.columns_job,
     "duplicate-rows": profiling.duplicate_rows_job,
     "csv-scan": feed.csv_scan_job,

@@ -59,11 +59,13 @@ def top_customers(star: Star, month: int = 4, k: int = 10) -> DataFrame:
     """The k customers with the highest revenue in one month (any year).
 
     Revenue ranks descending with nulls first, ties by customer id.  The
-    month filter sits on the 366-row date dimension, which is broadcast; on
-    a fact stored by day it prunes the day folders at run time.
+    month is tested on the call time, so over fresh calls it filters before
+    anything else, and on the 366-row date dimension, which on a fact stored
+    by day prunes the day folders at run time.
     """
     facts = star.facts_with({"date_sk": ["month_num", "month_name"], "customer_sk": ["customer_id"]})
-    agg = facts.where(F.col("month_num") == month).groupBy("customer_id", "month_name").agg(
+    of_month = (F.month("call_timestamp") == month) & (F.col("month_num") == month)
+    agg = facts.where(of_month).groupBy("customer_id", "month_name").agg(
         F.count("*").alias("calls"), money_sum(F.col("revenue_naira")).alias("revenue")
     )
     return agg.orderBy(F.col("revenue").desc_nulls_first(), F.col("customer_id").asc()).limit(k)
@@ -245,7 +247,8 @@ def landed_key_check(landed: DataFrame) -> DataFrame:
 
 
 def _star(spark, tables_dir) -> Star:
-    return warehouse.star_from_tables(spark, tables_dir)[1]
+    """A star whose calls are not stored: these reports read them once and need no dimension of their members."""
+    return warehouse.build_star(etl.described_calls(spark, tables_dir))
 
 
 def customer_calls_job(spark: SparkSession, tables_dir: str, customer: str = DEFAULT_CUSTOMER) -> DataFrame:

@@ -64,8 +64,9 @@ class Star:
     """
 
     def __init__(self, calls: DataFrame | None, calendar: Calendar | None = None, as_of: dt.datetime | None = None,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, fold_towers: bool = False):
         self.calls = calls
+        self.fold_towers = fold_towers
         self.calendar = calendar or Calendar()
         self.as_of = as_of
         self._tables = dict(tables or {})
@@ -122,7 +123,7 @@ class Star:
         """
         if "fact.call_details" in self._tables and not keep_natural:
             return self._tables["fact.call_details"]
-        rows = fact_rows_with_keys(self.calls, self.dims(keys), self.calendar, keys)
+        rows = fact_rows_with_keys(self.calls, self.dims(keys), self.calendar, keys, self.fold_towers)
         if keep_natural:
             return rows
         return rows.select([c for c in FACT_COLUMNS[1:] if c in rows.columns])
@@ -130,32 +131,34 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, attr) for name, attr in TABLE_ATTRS.items()}
 
-    def facts_with(self, attrs: dict[str, list[str]]) -> DataFrame:
+    def facts_with(self, attrs: dict[str, list[str]], optional: tuple[str, ...] = ()) -> DataFrame:
         """Fact rows joined to the dimensions whose keys ``attrs`` names.
 
         ``attrs`` maps a fact key (``customer_sk``, ``date_sk`` ...) to the
         dimension columns wanted; facts whose key is null drop out, as in an
-        inner join.  Over a freshly built star the lookup by natural key
-        brings the attributes along, so each dimension is joined once;
-        over stored tables the fact joins each dimension on its key.
+        inner join, unless the key is ``optional``.  Over a freshly built
+        star the calls still hold the natural keys, so a dimension is joined
+        (on its natural key) only for attributes that the calls lack; over
+        stored tables the fact joins each dimension on its surrogate key.
         """
         stored = self.calls is None or "fact.call_details" in self._tables
-        lookups = [k for k in attrs if k in LOOKUPS and not stored]
-        rows = self.facts(lookups, keep_natural=True) if lookups else self.facts([])
+        rows = self.facts() if stored else dated_calls(self.calls, self.calendar, self.fold_towers)
         for key, cols in attrs.items():
-            if key in lookups:
-                _, natural, dim_col = LOOKUPS[key]
-                extra = [c for c in cols if c not in (dim_col, key)]
-                rows = rows.where(F.col(key).isNotNull())
+            how = "left" if key in optional else "inner"
+            if key in LOOKUPS and not stored:
+                attr, natural, dim_col = LOOKUPS[key]
+                if key not in optional:
+                    rows = rows.where(F.col(natural).isNotNull())
+                extra = [c for c in cols if c not in (dim_col, *rows.columns)]
                 if extra:
-                    dim = getattr(self, LOOKUPS[key][0]).select(key, *extra)
-                    rows = rows.join(dim, key)
+                    rows = rows.join(getattr(self, attr).select(F.col(dim_col).alias(natural), *extra), natural, how)
                 if dim_col in cols and natural != dim_col:
                     rows = rows.withColumn(dim_col, F.col(natural))
                 continue
-            dim = getattr(self, DIMENSION_OF[key]).select(key, *[c for c in cols if c != key])
+            extra = [c for c in cols if c != key]
+            dim = getattr(self, DIMENSION_OF[key]).select(key, *extra)
             small = F.broadcast(dim) if key in BOUNDED_KEYS else dim
-            rows = rows.join(small, key)
+            rows = rows.drop(*extra).join(small, key, how)
         return rows
 
 
@@ -316,23 +319,32 @@ DIMENSION_OF = {**{k: v[0] for k, v in LOOKUPS.items()}, "date_sk": "date", "tim
 BOUNDED_KEYS = ("date_sk", "time_sk")
 
 
+def dated_calls(calls: DataFrame, calendar: Calendar = Calendar(), fold_towers: bool = False) -> DataFrame:
+    """The calls that have a fact: with a customer and inside the calendar, with date_sk and time_sk.
+
+    ``_tower`` is the tower to look up.  A null tower is looked up as
+    ``UNKNOWN``; an ``INVALID…`` one is null, or ``UNKNOWN`` too if
+    ``fold_towers`` says so.
+    """
+    ts, tower = F.col("call_timestamp"), F.coalesce(F.col("tower_id"), F.lit(UNKNOWN_TOWER))
+    looked_up = folded_tower(tower) if fold_towers else F.when(~tower.startswith(INVALID_TOWER_PREFIX), tower)
+    return calls.where(F.col("customer_id").isNotNull() & calendar.contains(ts)).withColumns(
+        {"date_sk": date_key(ts), "time_sk": F.hour(ts).cast("int"), "_tower": looked_up}
+    )
+
+
 def fact_rows_with_keys(calls: DataFrame, dims: dict[str, DataFrame], calendar: Calendar = Calendar(),
-                        keys=LOOKUP_KEYS) -> DataFrame:
-    """Calls with a customer inside the calendar, looked up in each dimension.
+                        keys=LOOKUP_KEYS, fold_towers: bool = False) -> DataFrame:
+    """The calls of ``dated_calls``, looked up in each dimension.
 
     ``dims`` maps each wanted key (``customer_sk`` ...) to its dimension.
-    Natural columns are kept next to the keys.  A null tower is looked up
-    as ``UNKNOWN``; ``INVALID…`` towers match nothing and get a null key.
-    The date and hour keys are computed: the date dimension covers every
-    calendar day and the time dimension every hour, so the lookup is the
-    calendar filter itself.  Spark chooses each join by the
-    measured size of the dimension and splits skewed keys.
+    Natural columns are kept next to the keys; a tower that matches nothing
+    gets a null key.  The date and hour keys are computed: the date
+    dimension covers every calendar day and the time dimension every hour,
+    so the lookup is the calendar filter itself.  Spark chooses each join by
+    the measured size of the dimension and splits skewed keys.
     """
-    ts = F.col("call_timestamp")
-    rows = calls.where(F.col("customer_id").isNotNull() & calendar.contains(ts)).withColumns(
-        {"date_sk": date_key(ts), "time_sk": F.hour(ts).cast("int"),
-         "_tower": F.coalesce(F.col("tower_id"), F.lit(UNKNOWN_TOWER))}
-    )
+    rows = dated_calls(calls, calendar, fold_towers)
     for key in keys:
         _, left_col, right_col = LOOKUPS[key]
         small = dims[key].select(F.col(right_col).alias(left_col), key)
@@ -345,18 +357,22 @@ def fact_call_details(keyed_rows: DataFrame) -> DataFrame:
     order = [F.col("call_timestamp"), F.col("call_id")] + [
         F.col(c).asc_nulls_first() for c in FACT_COLUMNS[2:] if c != "call_timestamp"
     ]
-    facts = keyed_rows.select(FACT_COLUMNS[1:])
+    # Numbering samples its rows first; stored, they are looked up once and not twice.
+    facts = saved(keyed_rows.select(FACT_COLUMNS[1:]), "fact-rows")
     return number_rows(facts, order, "call_sk").select(FACT_COLUMNS)
 
 
-def build_star(calls: DataFrame, calendar: Calendar = Calendar(), as_of: dt.datetime | None = None) -> Star:
+def build_star(calls: DataFrame, calendar: Calendar = Calendar(), as_of: dt.datetime | None = None,
+               fold_towers: bool = False) -> Star:
     """The star over the enriched calls.
 
+    With ``fold_towers`` facts of invalid towers get the key of ``UNKNOWN``.
+
     Nothing is cached here: calls from ``etl.enriched`` are cheap projections
     over its kept validated rows, and stored calls are read with only the
     columns each table needs.
     """
-    return Star(calls, calendar, as_of)
+    return Star(calls, calendar, as_of, fold_towers=fold_towers)
 
 
 # Audits -------------------------------------------------------------------------
@@ -463,9 +479,10 @@ def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
 # Jobs over a folder of tables -------------------------------------------------------
 
 
-def star_from_tables(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> tuple[DataFrame, Star]:
+def star_from_tables(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
+                     fold_towers: bool = False) -> tuple[DataFrame, Star]:
     calls = saved(etl.described_calls(spark, tables_dir), "described-calls")  # read by each of the eight tables
-    return calls, build_star(calls, as_of=as_of)
+    return calls, build_star(calls, as_of=as_of, fold_towers=fold_towers)
 
 
 def call_type_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

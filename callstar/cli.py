@@ -28,6 +28,7 @@ from callstar.plans import (
     profiling,
     reports,
     warehouse,
+    warehouse_update,
 )
 from callstar.sources.sinks import JdbcTarget
 from callstar.streaming import ingest
@@ -41,6 +42,8 @@ JOBS = {
     "batch-etl": batch.batch_etl_job,
     "checked-refresh": batch.checked_refresh_job,
     "warehouse-build": warehouse.warehouse_build,
+    "warehouse-daily-update": warehouse_update.warehouse_daily_update,
+    "delivered-files-refresh": batch.delivered_files_job,
     "fact-layout": warehouse.fact_layout,
     "top-customers": reports.top_customers_job,
     "top-customers-by-month": reports.top_customers_by_month_job,
@@ -69,7 +72,7 @@ JOBS = {
     "revenue-percentiles-approx": approx.revenue_percentiles_approx_job,
 }
 
-BATCH_JOBS = ("batch-etl", "checked-refresh")
+BATCH_JOBS = ("batch-etl", "checked-refresh", "delivered-files-refresh")
 
 
 def _batch_settings(args) -> dict:
@@ -103,6 +106,8 @@ def main(argv=None) -> int:
     settings = _batch_settings(args)
     if settings and args.job not in BATCH_JOBS:
         parser.error(f"{args.job} takes no input or output of the daily batch jobs")
+    if args.raw_csv and args.job == "delivered-files-refresh":
+        parser.error("delivered-files-refresh reads the delivered files, not a CSV batch")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName(f"callstar-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables, **settings)

@@ -40,3 +40,17 @@ def number_rows(df: DataFrame, order_by, name: str) -> DataFrame:
     numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     local = F.col("_place") - F.shiftleft("_part", _ROW_BITS)
     return numbered.withColumn(name, F.col("_offset") + local + 1).drop("_part", "_offset", "_place")
+
+
+def keep_numbers(rows: DataFrame, numbered: DataFrame, natural: list[str], name: str) -> DataFrame:
+    """``rows`` with ``name``: the number that ``numbered`` gives their ``natural`` columns, or the next free ones.
+
+    New rows are numbered from the highest number on, in order of the natural
+    columns.  Rows that only ``numbered`` has stay, with nulls elsewhere.
+    ``natural`` columns hold no nulls and are unique on both sides.
+    """
+    highest = numbered.agg(F.max(name)).first()[0] or 0
+    joined = rows.join(numbered.select(name, *natural), natural, "full")
+    known = joined.where(F.col(name).isNotNull())
+    new = number_rows(joined.where(F.col(name).isNull()).drop(name), natural, name)
+    return known.unionByName(new.withColumn(name, F.col(name) + F.lit(highest)))

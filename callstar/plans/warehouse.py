@@ -177,19 +177,18 @@ TABLE_ATTRS = {
 # Dimensions -----------------------------------------------------------------
 
 
-def _category_dim(calls: DataFrame, column: str, key: str, count_name: str) -> DataFrame:
-    counts = calls.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(count_name))
-    return number_rows(counts, [column], key).select(key, column, count_name)
+def _count_members(calls: DataFrame, column: str, count_name: str) -> DataFrame:
+    return calls.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(count_name))
 
 
 def dim_call_type(calls: DataFrame) -> DataFrame:
     """One row per call type with its call count."""
-    return _category_dim(calls, "call_type", "call_type_sk", "total_calls")
+    return DIMENSIONS["dim.call_type"].numbered(calls)
 
 
 def dim_network_type(calls: DataFrame) -> DataFrame:
     """One row per network type; the count column is named ``count``."""
-    return _category_dim(calls, "network_type", "network_type_sk", "count")
+    return DIMENSIONS["dim.network_type"].numbered(calls)
 
 
 def customer_tier(revenue_total: Column, revenue_rows: Column) -> Column:
@@ -201,29 +200,25 @@ def customer_tier(revenue_total: Column, revenue_rows: Column) -> Column:
     return expr.otherwise(F.lit(BASE_TIER))
 
 
-def dim_customer(calls: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Per customer: tier, calls, revenue, distinct phones and validity columns."""
+def _customer_members(calls: DataFrame) -> DataFrame:
     agg = calls.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count("*").alias("total_calls"),
         F.sum(exact_money(F.col("revenue_naira"))).alias("_revenue"),
         F.count("revenue_naira").alias("_revenue_rows"),
         F.count_distinct("phone_number").alias("phone_count"),
     )
+    return agg.select(
+        "customer_id", customer_tier(F.col("_revenue"), F.col("_revenue_rows")).alias("customer_type"), "total_calls",
+        F.col("_revenue").cast("double").alias("total_revenue"), "phone_count")
+
+
+def dim_customer(calls: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per customer: tier, calls, revenue, distinct phones and validity columns."""
     run_date = F.lit(as_of.date()) if as_of else F.current_date()
     run_time = F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()
-    keyed = number_rows(agg, ["customer_id"], "customer_sk")
-    return keyed.select(
-        "customer_sk",
-        "customer_id",
-        customer_tier(F.col("_revenue"), F.col("_revenue_rows")).alias("customer_type"),
-        "total_calls",
-        F.col("_revenue").cast("double").alias("total_revenue"),
-        "phone_count",
-        run_date.alias("effective_date"),
-        F.lit(OPEN_END_DATE).alias("expiry_date"),
-        F.lit(True).alias("is_current"),
-        run_time.alias("created_date"),
-    )
+    return DIMENSIONS["dim.customer"].numbered(calls).select(
+        "*", run_date.alias("effective_date"), F.lit(OPEN_END_DATE).alias("expiry_date"), F.lit(True).alias("is_current"),
+        run_time.alias("created_date"))
 
 
 def folded_tower(tower: Column) -> Column:
@@ -231,24 +226,52 @@ def folded_tower(tower: Column) -> Column:
     return F.when(tower.isNull() | tower.startswith(INVALID_TOWER_PREFIX), F.lit(UNKNOWN_TOWER)).otherwise(tower)
 
 
-def dim_tower(calls: DataFrame) -> DataFrame:
-    """Distinct towers; the folded ``UNKNOWN`` tower needs repair."""
+def _tower_members(calls: DataFrame) -> DataFrame:
     towers = calls.select(folded_tower(F.col("tower_id")).alias("tower_id")).distinct()
-    keyed = number_rows(towers, ["tower_id"], "tower_sk")
     status = F.when(F.col("tower_id") == UNKNOWN_TOWER, "needs_repair").otherwise("Active")
-    return keyed.select("tower_sk", "tower_id", status.alias("tower_status"))
+    return towers.select("tower_id", status.alias("tower_status"))
 
 
-def dim_phone(calls: DataFrame) -> DataFrame:
-    """Per phone number and validity flag: calls and revenue."""
-    agg = calls.where(F.col("phone_number").isNotNull() & F.col("phone_valid").isNotNull()).groupBy(
+def dim_tower(calls: DataFrame) -> DataFrame:
+    """Distinct towers; the folded ``UNKNOWN`` tower needs repair."""
+    return DIMENSIONS["dim.tower"].numbered(calls)
+
+
+def _phone_members(calls: DataFrame) -> DataFrame:
+    return calls.where(F.col("phone_number").isNotNull() & F.col("phone_valid").isNotNull()).groupBy(
         "phone_number", "phone_valid"
     ).agg(
         F.count("*").alias("total_calls_from_phone"),
         money_sum(F.col("revenue_naira")).alias("total_revenue_from_phone"),
     )
-    keyed = number_rows(agg, ["phone_number", "phone_valid"], "phone_sk")
-    return keyed.select("phone_sk", "phone_number", "phone_valid", "total_calls_from_phone", "total_revenue_from_phone")
+
+
+def dim_phone(calls: DataFrame) -> DataFrame:
+    """Per phone number and validity flag: calls and revenue."""
+    return DIMENSIONS["dim.phone"].numbered(calls)
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension whose members come from the calls: its key, natural columns and one row per member."""
+
+    key: str
+    natural: tuple[str, ...]
+    members: Callable[[DataFrame], DataFrame]
+
+    def numbered(self, calls: DataFrame) -> DataFrame:
+        """The members with keys 1..N in byte order of the natural columns."""
+        members = self.members(calls)
+        return number_rows(members, list(self.natural), self.key).select(self.key, *members.columns)
+
+
+DIMENSIONS = {
+    "dim.call_type": Dimension("call_type_sk", ("call_type",), lambda calls: _count_members(calls, "call_type", "total_calls")),
+    "dim.network_type": Dimension("network_type_sk", ("network_type",), lambda calls: _count_members(calls, "network_type", "count")),
+    "dim.customer": Dimension("customer_sk", ("customer_id",), _customer_members),
+    "dim.tower": Dimension("tower_sk", ("tower_id",), _tower_members),
+    "dim.phone": Dimension("phone_sk", ("phone_number", "phone_valid"), _phone_members),
+}
 
 
 # Hours of each period of the day, inclusive; other hours are Night.
@@ -352,14 +375,18 @@ def fact_rows_with_keys(calls: DataFrame, dims: dict[str, DataFrame], calendar:
     return rows.drop("_tower")
 
 
-def fact_call_details(keyed_rows: DataFrame) -> DataFrame:
-    """Number the looked-up calls 1..N by time, call id, then every other column."""
-    order = [F.col("call_timestamp"), F.col("call_id")] + [
+def fact_order() -> list[Column]:
+    """The order in which facts are numbered: by time, call id, then every other column."""
+    return [F.col("call_timestamp"), F.col("call_id")] + [
         F.col(c).asc_nulls_first() for c in FACT_COLUMNS[2:] if c != "call_timestamp"
     ]
+
+
+def fact_call_details(keyed_rows: DataFrame) -> DataFrame:
+    """Number the looked-up calls 1..N in the order of ``fact_order``."""
     # Numbering samples its rows first; stored, they are looked up once and not twice.
     facts = saved(keyed_rows.select(FACT_COLUMNS[1:]), "fact-rows")
-    return number_rows(facts, order, "call_sk").select(FACT_COLUMNS)
+    return number_rows(facts, fact_order(), "call_sk").select(FACT_COLUMNS)
 
 
 def build_star(calls: DataFrame, calendar: Calendar = Calendar(), as_of: dt.datetime | None = None,
@@ -438,12 +465,30 @@ def publish_star(spark: SparkSession, star: Star, warehouse_dir: str,
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         else:
             spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-        if name == "fact.call_details" and spark.conf.get("spark.sql.catalogImplementation") == "hive":
-            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        if name == "fact.call_details":
+            point_days(spark, name, path)
         spark.catalog.refreshTable(name)
     return paths
 
 
+def point_days(spark: SparkSession, table: str, folder: str, days: list[int] | None = None) -> None:
+    """Make the day folders in ``folder`` those of catalog table ``table``.
+
+    With ``days`` only these are replaced, and the others stay where they
+    are.  A day without a folder leaves the table.  No file is touched: the
+    catalog knows where each of the calendar's days lies.
+    """
+    stored = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    old = stored if days is None else stored & set(days)
+    new = [r["date_sk"] for r in spark.read.parquet(folder).select("date_sk").distinct().collect()]
+    if old:
+        spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION (date_sk={day})" for day in sorted(old)))
+    if new:
+        places = " ".join(f"PARTITION (date_sk={day}) LOCATION '{folder}/date_sk={day}'" for day in sorted(new))
+        spark.sql(f"ALTER TABLE {table} ADD {places}")
+    spark.catalog.refreshTable(table)
+
+
 def laid_out_fact(fact: DataFrame) -> DataFrame:
     """Sort each task's rows by day, then by the dimension keys.
 
@@ -476,6 +521,26 @@ def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(FACT_COLUMNS)
 
 
+def folders_read(rows: DataFrame) -> set[str]:
+    """The folders of the data files that Spark will open for ``rows``, a plain read with filters.
+
+    Taken from the read's own tasks, each of which holds the files it was given.
+    """
+    found = set()
+    for task in rows._jdf.queryExecution().toRdd().partitions():
+        found |= {file.toPath().getParent().getName() for file in task.files()}
+    return found
+
+
+def layout_pruning(stored: DataFrame, first: int, last: int) -> DataFrame:
+    """Per day folder of the stored fact: its rows, whether a filter from ``first`` to ``last`` keeps it, and whether it is read."""
+    day = F.col("date_sk")
+    read = folders_read(stored.where(day.between(first, last)))
+    return stored.groupBy(day).agg(F.count("*").alias("fact_rows")).select(
+        day, "fact_rows", day.between(first, last).alias("in_range"),
+        F.concat(F.lit("date_sk="), day.cast("string")).isin(sorted(read)).alias("was_read"))
+
+
 # Jobs over a folder of tables -------------------------------------------------------
 
 
@@ -547,6 +612,11 @@ def fact_layout(spark: SparkSession, tables_dir: str, path: str | None = None) -
     return read_fact_layout(spark, target)
 
 
+def fact_layout_pruning(spark: SparkSession, tables_dir: str, first: int = 20240401, last: int = 20240430) -> DataFrame:
+    """Store the fact by day and show which day folders a filter on the date key reads."""
+    return layout_pruning(fact_layout(spark, tables_dir), first, last)
+
+
 def warehouse_build(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, audit and publish the star; one row per table with its size.
 

@@ -57,8 +57,13 @@ class Grammar(NamedTuple):
         return lengths
 
 
+# A pair is one number twice as wide as a symbol; its slot is the high bits of a product with an odd number.
+_FACTORS = {32: np.uint32(0x9E3779B1), 64: np.uint64(0x9E3779B97F4A7C15)}
+
+
 def _slots(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs * -7046029254386353131) >> (64 - _TABLE_BITS)) & ((1 << _TABLE_BITS) - 1)
+    bits = 8 * pairs.itemsize
+    return (pairs * _FACTORS[bits]) >> pairs.dtype.type(bits - _TABLE_BITS)
 
 
 def _frequent_pairs(symbols: np.ndarray, live: np.ndarray, most_rules: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,10 +78,11 @@ def _frequent_pairs(symbols: np.ndarray, live: np.ndarray, most_rules: int) -> t
     are taken out of it, as a pair of given symbols never gets more frequent.
     """
     near = np.flatnonzero(live)
-    pair = (symbols[near] << 32) | symbols[near + 1]
+    pair = (symbols[near] << symbols.dtype.type(4 * symbols.itemsize)) | symbols[near + 1]
     ordered = np.sort(pair)
     kinds = ordered[MIN_USES - 1:]
-    kinds = np.unique(kinds[kinds == ordered[:len(kinds)]])
+    kinds = kinds[kinds == ordered[:len(kinds)]]
+    kinds = kinds[np.r_[True, kinds[1:] != kinds[:-1]]] if len(kinds) else kinds
     if len(kinds) == 0:
         return kinds, kinds
     kind_in = np.full(1 << _TABLE_BITS, -1, np.int32)
@@ -114,9 +120,9 @@ def compress(ids: np.ndarray, token_counts: np.ndarray) -> Grammar:
     Rounds go on until no frequent pair is left or all symbols are in use.
     Symbols stay below 65,536 if the ids do, so that they fit in two bytes.
     """
-    symbols = ids.astype(np.int64)
-    first_rule = int(symbols.max(initial=0)) + 1
+    first_rule = int(ids.max(initial=0)) + 1
     limit = 1 << (16 if first_rule <= 1 << 16 else 31)
+    symbols = ids.astype(np.uint32 if limit == 1 << 16 else np.uint64)
     last = np.zeros(len(symbols), bool)
     last[np.cumsum(token_counts) - 1] = True
     live = ~last
@@ -134,7 +140,7 @@ def compress(ids: np.ndarray, token_counts: np.ndarray) -> Grammar:
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
         symbols, last, live = symbols[stay], last[stay], live[stay]
-    return Grammar(symbols, np.diff(np.flatnonzero(last), prepend=-1), first_rule, rules)
+    return Grammar(symbols.astype(np.int64), np.diff(np.flatnonzero(last), prepend=-1), first_rule, rules)
 
 
 def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray, rule_lengths: np.ndarray) -> np.ndarray:

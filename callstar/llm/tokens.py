@@ -12,6 +12,8 @@ import functools
 import os
 import re
 
+# ASCII marks, but for the apostrophe, which may belong to the letters after it.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
@@ -27,18 +29,24 @@ class _UnevenGap(ValueError):
 class _Pieces(dict):
     """Ids of ``prefix + piece`` for each piece, as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, prefix: str, encode, most: int, after_break: _Pieces | None = None):
+    def __init__(self, prefix: str, encode, encode_word, most: int, after_break: _Pieces | None = None):
         super().__init__()
-        self.prefix, self.encode, self.most, self.after_break = prefix, encode, most, after_break
+        self.prefix, self.encode, self.encode_word, self.most, self.after_break = prefix, encode, encode_word, most, after_break
 
     def __missing__(self, piece: str) -> bytes:
+        if piece.isalpha():
+            out = self.encode_word(self.prefix, piece)
+            if len(self) < self.most:
+                self[piece] = out
+            return out
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise _UnevenGap
         if "\n" in piece and self.after_break is not None:
             head, *lines = piece.split("\n")
             return self[head] + b"".join([self.after_break[line] for line in lines])
-        if piece[-1] in ".," and piece[:-1].isalpha():  # a mark after a letter is a token of its own
-            out = self[piece[:-1]] + self.encode(piece[-1])
+        word = piece.rstrip(_MARKS)
+        if word.isalpha():  # marks after a letter are split from it
+            out = self[word] + self.encode(piece[len(word):])
         else:
             out = self.encode(self.prefix + piece)
         if len(self) < self.most:
@@ -69,25 +77,38 @@ class TextEncoder:
         self._model = self._tokenizer.model
         self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._letters = _ByteLetters(self._tokenizer.pre_tokenizer)
-        self._marks = {mark: self._encode(mark) for mark in ".,"}
+        self._space = self._letters[ord(" ")]
+        self._marks: dict[str, bytes] = {}
+        self._break = self._encode("\n")
         few = max_pieces // 10  # starts of texts and lines repeat less
-        self._breaks = _Pieces("\n", self._piece, few)
-        self._spaced = _Pieces(" ", self._piece, max_pieces, self._breaks)
-        self._first = _Pieces("", self._piece, few, self._breaks)
+        self._breaks = _Pieces("\n", self._piece, self._word, few)
+        self._spaced = _Pieces(" ", self._piece, self._word, max_pieces, self._breaks)
+        self._first = _Pieces("", self._piece, self._word, few, self._breaks)
 
     def _encode(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return b"".join([self._bytes[i] for i in ids])
 
     def _piece(self, piece: str) -> bytes:
-        if piece in self._marks:
-            return self._marks[piece]
-        word = piece[1:] if piece[0] == " " else piece
-        if word.isalpha() and (word.isascii() or max(word) < "\u0250"):  # one word of Latin letters: only merges are left to do
+        """Ids of any piece; those of marks alone are few and remembered."""
+        known = self._marks.get(piece)
+        if known is None:
+            known = self._encode(piece)
+            if len(piece) <= 3 and len(self._marks) < 10_000:
+                self._marks[piece] = known
+        return known
+
+    def _word(self, prefix: str, word: str) -> bytes:
+        """Ids of ``prefix`` and one word.
+
+        A line break stands alone.  Latin letters, with the space before
+        them, are one piece for the tokenizer and leave only merges to do.
+        """
+        if word.isascii() or max(word) < "\u0250":
             letters = word if word.isascii() else word.translate(self._letters)
-            tokens = self._model.tokenize(letters if word is piece else self._letters[32] + letters)
-            return b"".join([self._bytes[t.id] for t in tokens])
-        return self._encode(piece)
+            tokens = self._model.tokenize(self._space + letters if prefix == " " else letters)
+            return (self._break if prefix == "\n" else b"") + b"".join([self._bytes[t.id] for t in tokens])
+        return self._encode(prefix + word)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers; null counts as empty."""

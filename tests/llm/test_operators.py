@@ -56,7 +56,7 @@ def docs(spark, texts):
 
 def test_encoder_equals_the_tokenizer(texts):
     encoder = TextEncoder(default_tokenizer_file(), max_pieces=50)
-    odd = ["a  b \n c", "a\nb, c. 'tis the'll\n\ny", "é., x., ,", "don't \t stop\x1c z", "a <|endoftext|> b", "\x85a b\x85 c", "ß ŋ漢字 x²"]
+    odd = ["a  b \n c", "a\nb, c. 'tis the'll\n\ny", "é., x., ,", "don't \t stop\x1c z", "a <|endoftext|> b", "\x85a b\x85 c", "ß ŋ漢字 x²", "a### b!!\nC.$$$ d'.'s e-- f-g (h) i.' 'j '' k.'s l>", "x\nY\n\nz!\nä?? <|endoftext|>. end<|endoftext|>"]
     for text in [*texts, *odd]:
         want = encoder._tokenizer.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want

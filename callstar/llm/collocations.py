@@ -17,6 +17,7 @@ every part of a frequent phrase is at least as frequent.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +33,13 @@ from callstar.session import saved
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP_PHRASES = 2000
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 4_000_000
 # Tiles of 256 by 256 ranks; those of the first 1,024 rows and columns may be counted by direct address.
 TILE = 256
 TILED_RANKS = 1024 * TILE
+# Counts are stored and sent by region of 2,048 by 2,048 ranks, and so many rows of one are summed at a time.
+REGION = 2048
+MERGED_ROWS = 64
 
 BREAK = 0
 # A-Z to lower case, tab to a space, and every mark that ends a piece to a line feed.
@@ -46,6 +50,7 @@ _LETTERS = bytes.maketrans(
 _GAP = -1
 
 BLOCK_SCHEMA = "block bigint, lang string, words array<string>, counts array<bigint>, width int, sequence binary"
+KNOWN_SCHEMA = "block bigint, length int, region bigint, places binary, values binary"
 
 
 class _Numbers(dict):
@@ -83,24 +88,23 @@ def word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         open_blocks: dict[str, tuple[_Numbers, list]] = {}
-        held = 0
+        held: Counter[str] = Counter()
 
-        def closed() -> Iterator[pa.RecordBatch]:
-            nonlocal block, held
-            for lang, (numbers, parts) in open_blocks.items():
-                yield pa.RecordBatch.from_pylist([row(block, lang, numbers, parts)], schema)
-                block += 1
-            open_blocks.clear()
-            held = 0
+        def closed(lang: str) -> pa.RecordBatch:
+            nonlocal block
+            block += 1
+            del held[lang]
+            return pa.RecordBatch.from_pylist([row(block, lang, *open_blocks.pop(lang))], schema)
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 numbers, parts = open_blocks.setdefault(lang, (_Numbers(), []))
                 parts.append(_numbered(text, numbers))
-                held += len(parts[-1])
-                if held >= block_words:
-                    yield from closed()
-        yield from closed()
+                held[lang] += len(parts[-1])
+                if held.total() >= block_words:
+                    yield closed(held.most_common(1)[0][0])
+        for lang in list(open_blocks):
+            yield closed(lang)
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return texts.mapInArrow(blocks, BLOCK_SCHEMA)
@@ -131,6 +135,100 @@ def pair_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     )
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers of 8 bytes, all lowest bytes first, so that the many zeros stand together and compress."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def _in_regions(left: np.ndarray, right: np.ndarray, values: np.ndarray) -> dict[str, list]:
+    """A table of distinct pairs with values, as one packed row for each region of the table of all pairs."""
+    region = ((left // REGION) << 32) | (right // REGION)
+    place = left % REGION * REGION + right % REGION
+    order = np.lexsort((place, region))
+    region, place, values = region[order], place[order], values[order]
+    starts = np.flatnonzero(np.diff(region, prepend=-1)).tolist()
+    spans = list(zip(starts, [*starts[1:], len(region)]))
+    return {
+        "region": [int(region[a]) for a, _ in spans],
+        "places": [_pack(np.diff(place[a:b], prepend=0)) for a, b in spans],
+        "values": [_pack(values[a:b]) for a, b in spans],
+    }
+
+
+def _pairs(region: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (region >> 32) * REGION + places // REGION, (region & 0xFFFFFFFF) * REGION + places % REGION
+
+
+def _summed(places: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct place with the sum of its uses, by direct address if there are enough of them."""
+    if 8 * len(places) >= REGION * REGION:
+        counters = np.bincount(places, uses)
+        met = np.flatnonzero(counters)
+        return met, counters[met].astype(np.int64)
+    order = np.argsort(places)
+    places, uses = places[order], uses[order]
+    starts = np.flatnonzero(np.diff(places, prepend=-1))
+    return places[starts], np.add.reduceat(uses, starts)
+
+
+def _merged(key: tuple, rows: pa.Table) -> pa.Table:
+    """The rows of one region and part as one row."""
+    places = np.concatenate([np.cumsum(_unpack(p)) for p in rows["places"].to_pylist()])
+    places, uses = _summed(places, np.concatenate([_unpack(v) for v in rows["values"].to_pylist()]))
+    return pa.table({"region": [key[0].as_py()], "part": pa.array([key[1].as_py()], pa.int64()),
+                     "places": [_pack(np.diff(places, prepend=0))], "values": [_pack(uses)]})
+
+
+def pair_totals(partial: DataFrame, blocks: int, min_count: int) -> DataFrame:
+    """left, right and n of the pairs that all blocks together hold ``min_count`` times.
+
+    At most about ``MERGED_ROWS`` rows of a region are summed in one task,
+    then their sums, and so on, so the region of the most frequent pairs is no bottleneck.
+    """
+    parts = -(-blocks // MERGED_ROWS)
+    merged = partial.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)))
+    columns = "region bigint, part bigint, places binary, values binary"
+    merged = merged.select("region", "part", "places", "values").groupBy("region", "part").applyInArrow(_merged, columns)
+    while parts > 1:
+        parts = -(-parts // MERGED_ROWS)
+        merged = merged.withColumn("part", F.floor(F.col("part") / MERGED_ROWS)).groupBy("region", "part").applyInArrow(_merged, columns)
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                uses = _unpack(row["values"])
+                left, right = _pairs(row["region"], np.cumsum(_unpack(row["places"]))[uses >= min_count])
+                yield pa.RecordBatch.from_pydict({"left": left, "right": right, "n": uses[uses >= min_count]})
+
+    return merged.mapInArrow(frequent, "left bigint, right bigint, n bigint")
+
+
+def _known_in_blocks(partial: DataFrame, ranked: DataFrame, length: int) -> DataFrame:
+    """The phrases of ``ranked`` (left, right, rank) that each block holds, packed by region."""
+
+    def packed(key: tuple, rows: pa.Table) -> pa.Table:
+        return pa.table(_in_regions(*(rows[c].to_numpy() for c in ("left", "right", "rank"))))
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                known, own = np.cumsum(_unpack(row["known"])), np.cumsum(_unpack(row["places"]))
+                known, at, _ = np.intersect1d(known, own, assume_unique=True, return_indices=True)
+                yield pa.RecordBatch.from_pydict({
+                    "block": [row["block"]], "length": pa.array([length], pa.int32()), "region": [row["region"]],
+                    "places": [_pack(np.diff(known, prepend=0))], "values": [_pack(_unpack(row["ranks"])[at])]})
+
+    region = F.shiftleft(F.floor(F.col("left") / REGION), 32) + F.floor(F.col("right") / REGION)
+    regions = ranked.groupBy(region.alias("region")).applyInArrow(packed, "region bigint, places binary, values binary")
+    both = partial.select("block", "region", "places").join(
+        saved(regions, "ranked-regions").select("region", F.col("places").alias("known"), F.col("values").alias("ranks")), "region")
+    return both.mapInArrow(matched, KNOWN_SCHEMA)
+
+
 def _looked_up(keys: np.ndarray, known: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The rank of each key, or -1 for one that is not in ``known``."""
     if len(known) == 0:
@@ -141,31 +239,43 @@ def _looked_up(keys: np.ndarray, known: np.ndarray, ranks: np.ndarray) -> np.nda
     return np.where(known[at] == keys, ranks[at], -1)
 
 
-def _longer_phrases(key: tuple, blocks: pa.Table, ranked: pa.Table) -> pa.Table:
-    """Counts of the phrases one word longer than the longest in ``ranked``, within one block.
+def _packed_words(key: tuple, rows: pa.Table) -> pa.Table:
+    """The frequent words of one block: their numbers in the block and their ranks."""
+    number, rank = rows["number"].to_numpy(), rows["rank"].to_numpy()
+    order = np.argsort(number)
+    return pa.table({"block": [key[0].as_py()], "length": pa.array([1], pa.int32()), "region": [0],
+                     "places": [_pack(np.diff(number[order], prepend=0))], "values": [_pack(rank[order])]})
 
-    ``ranked`` holds the block's frequent words (length 1: number in the
-    block, rank) and phrases (rank without the last word, rank of that word, own rank).
-    """
-    length, left, right, rank = (ranked[c].to_numpy() for c in ("length", "left", "right", "rank"))
-    block = blocks.to_pylist()[0]
+
+def _longer_phrases(key: tuple, blocks: pa.Table, known: pa.Table) -> pa.Table:
+    """Counts of the phrases one word longer than the longest in ``known``, within one block, packed by region."""
+    block, known = blocks.to_pylist()[0], known.to_pylist()
     sequence = np.frombuffer(block["sequence"], f"<u{block['width']}")
     word_ranks = np.full(int(sequence.max(initial=0)) + 1, -1)
-    word_ranks[left[length == 1]] = rank[length == 1]
+    longest = max((row["length"] for row in known), default=1)
+    phrase_ranks: dict[int, list] = {size: [] for size in range(2, longest + 1)}
+    for row in known:
+        places, ranks = np.cumsum(_unpack(row["places"])), _unpack(row["values"])
+        if row["length"] == 1:
+            word_ranks[places] = ranks
+        else:
+            left, right = _pairs(row["region"], places)
+            phrase_ranks[row["length"]].append(((left << 32) | right, ranks))
     words = word_ranks[sequence]
     at = np.flatnonzero(words >= 0)  # where a phrase of the current length begins
     phrases = words[at]
-    longest = int(length.max(initial=1))
     for size in range(2, longest + 2):
         # The phrase without its first word must be frequent as well.
         follows = np.flatnonzero(np.diff(at) == 1)
         at, phrases, last = at[follows], phrases[follows], words[at[follows] + size - 1]
         if size <= longest:
-            this = length == size
-            found = _looked_up((phrases << 32) | last, (left[this] << 32) | right[this], rank[this])
+            pairs, ranks = (np.concatenate(side) if side else np.empty(0, np.int64) for side in (list(zip(*phrase_ranks[size])) or [(), ()]))
+            found = _looked_up((phrases << 32) | last, pairs, ranks)
             at, phrases = at[found >= 0], found[found >= 0]
-    first, second, uses = pair_counts(phrases, last)
-    return pa.table({"block": pa.array(np.full(len(uses), key[0].as_py())), "left": first, "right": second, "uses": uses})
+    packed = _in_regions(*pair_counts(phrases, last))
+    return pa.table({
+        "block": pa.array([key[0].as_py()] * len(packed["region"]), pa.int64()), "region": pa.array(packed["region"], pa.int64()),
+        "places": pa.array(packed["places"], pa.binary()), "values": pa.array(packed["values"], pa.binary())})
 
 
 def _ranked(counts: DataFrame, *keys: str) -> DataFrame:
@@ -182,21 +292,19 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     blocks = saved(word_blocks(docs, block_words), "word-blocks")
     pairs = F.arrays_zip("words", "counts")
     in_blocks = blocks.select("block", "lang", F.posexplode(pairs).alias("at", "word")).select(
-        "block", "lang", (F.col("at") + 1).cast("bigint").alias("left"), F.col("word.words").alias("phrase"), F.col("word.counts").alias("uses"))
+        "block", "lang", (F.col("at") + 1).cast("bigint").alias("number"), F.col("word.words").alias("phrase"), F.col("word.counts").alias("uses"))
     counted = saved(in_blocks.groupBy("lang", "phrase").agg(F.sum("uses").alias("n")), "word-counts")
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     words = saved(_ranked(counted.where(F.col("n") >= min_count), "lang", "phrase"), "ranked-words")
     last_words = words.select(F.col("rank").alias("right"), F.col("phrase").alias("_last"))
     found = [words]
-    ranked = in_blocks.join(words.select("lang", "phrase", "rank"), ["lang", "phrase"]).select(
-        "block", F.lit(1).alias("length"), "left", F.lit(0).cast("bigint").alias("right"), "rank")
-    ranked = saved(ranked, "ranked-in-blocks")
-    sequences = blocks.select("block", "width", "sequence").groupBy("block")
+    known = saved(in_blocks.join(words.select("lang", "phrase", "rank"), ["lang", "phrase"]).select("block", "number", "rank")
+                  .groupBy("block").applyInArrow(_packed_words, KNOWN_SCHEMA), "words-in-blocks")
+    sequences, n_blocks = blocks.select("block", "width", "sequence").groupBy("block"), blocks.count()
     for length in range(2, max_words + 1):
-        partial = saved(sequences.cogroup(ranked.groupBy("block")).applyInArrow(
-            _longer_phrases, "block bigint, left bigint, right bigint, uses bigint"), "phrase-counts")
-        frequent = partial.groupBy("left", "right").agg(F.sum("uses").alias("n")).where(F.col("n") >= min_count)
-        longer = _ranked(frequent, "left", "right")
+        partial = saved(sequences.cogroup(known.groupBy("block")).applyInArrow(
+            _longer_phrases, "block bigint, region bigint, places binary, values binary"), "phrase-counts")
+        longer = _ranked(pair_totals(partial, n_blocks, min_count), "left", "right")
         shorter = found[-1].select(F.col("rank").alias("left"), "lang", "phrase")
         longer = saved(longer.join(shorter, "left").join(last_words, "right").select(
             "lang", F.concat_ws(" ", "phrase", "_last").alias("phrase"), "left", "right", "n", "rank"), "ranked-phrases")
@@ -204,9 +312,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
             break
         found.append(longer)
         if length < max_words:
-            own = partial.join(longer.select("left", "right", "rank"), ["left", "right"]).select(
-                "block", F.lit(length).alias("length"), "left", "right", "rank")
-            ranked = ranked.unionByName(saved(own, "ranked-in-blocks"))
+            known = known.unionByName(saved(_known_in_blocks(partial, longer.select("left", "right", "rank"), length), "phrases-in-blocks"))
     phrases = found[0].select("lang", "phrase", F.lit(1).alias("length"), "n")
     for length, longer in enumerate(found[1:], 2):
         phrases = phrases.unionByName(longer.select("lang", "phrase", F.lit(length).alias("length"), "n"))

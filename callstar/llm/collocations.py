@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from callstar.session import saved
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP_PHRASES = 2000
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
 # Tiles of 256 by 256 ranks; those of the first 1,024 rows and columns may be counted by direct address.
 TILE = 256
 TILED_RANKS = 1024 * TILE
@@ -49,7 +50,7 @@ _LETTERS = bytes.maketrans(
 )
 _GAP = -1
 
-BLOCK_SCHEMA = "block bigint, lang string, words array<string>, counts array<bigint>, width int, sequence binary"
+BLOCK_SCHEMA = "block bigint, lang string, words array<string>, counts array<bigint>, sequence binary"
 KNOWN_SCHEMA = "block bigint, length int, region bigint, places binary, values binary"
 
 
@@ -71,19 +72,31 @@ def _numbered(text: str, numbers: _Numbers) -> np.ndarray:
     return np.append(found[found != _GAP], np.int32(BREAK))
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte, all lowest bytes first, so that the zeros of small numbers cost nothing."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     """Blocks of about ``block_words`` words or fewer: the words with their counts, and the sequence of their numbers."""
     schema = pa.schema([
         ("block", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())),
-        ("width", pa.int32()), ("sequence", pa.binary()),
+        ("sequence", pa.binary()),
     ])
 
     def row(block: int, lang: str, numbers: _Numbers, parts: list[np.ndarray]) -> dict:
         sequence, words = np.concatenate(parts), list(numbers)[2:]
-        width = 2 if len(words) < 1 << 16 else 4
-        counts = np.bincount(sequence, minlength=len(words) + 1)[1:]
-        return {"block": block, "lang": lang, "words": [w.decode() for w in words], "counts": counts, "width": width,
-                "sequence": sequence.astype(f"<u{width}").tobytes()}
+        counts = np.bincount(sequence, minlength=len(words) + 1)
+        # Numbered anew, frequent words first, most numbers are small.
+        order = np.argsort(-counts[1:], kind="stable") + 1
+        renumbered = np.zeros(len(words) + 1, np.int32)
+        renumbered[order] = np.arange(1, len(words) + 1)
+        return {"block": block, "lang": lang, "words": [words[i - 1].decode() for i in order.tolist()], "counts": counts[order],
+                "sequence": _pack(renumbered[sequence])}
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -135,15 +148,6 @@ def pair_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     )
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers of 8 bytes, all lowest bytes first, so that the many zeros stand together and compress."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
-
-
 def _in_regions(left: np.ndarray, right: np.ndarray, values: np.ndarray) -> dict[str, list]:
     """A table of distinct pairs with values, as one packed row for each region of the table of all pairs."""
     region = ((left // REGION) << 32) | (right // REGION)
@@ -250,7 +254,7 @@ def _packed_words(key: tuple, rows: pa.Table) -> pa.Table:
 def _longer_phrases(key: tuple, blocks: pa.Table, known: pa.Table) -> pa.Table:
     """Counts of the phrases one word longer than the longest in ``known``, within one block, packed by region."""
     block, known = blocks.to_pylist()[0], known.to_pylist()
-    sequence = np.frombuffer(block["sequence"], f"<u{block['width']}")
+    sequence = _unpack(block["sequence"])
     word_ranks = np.full(int(sequence.max(initial=0)) + 1, -1)
     longest = max((row["length"] for row in known), default=1)
     phrase_ranks: dict[int, list] = {size: [] for size in range(2, longest + 1)}
@@ -300,7 +304,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     found = [words]
     known = saved(in_blocks.join(words.select("lang", "phrase", "rank"), ["lang", "phrase"]).select("block", "number", "rank")
                   .groupBy("block").applyInArrow(_packed_words, KNOWN_SCHEMA), "words-in-blocks")
-    sequences, n_blocks = blocks.select("block", "width", "sequence").groupBy("block"), blocks.count()
+    sequences, n_blocks = blocks.select("block", "sequence").groupBy("block"), blocks.count()
     for length in range(2, max_words + 1):
         partial = saved(sequences.cogroup(known.groupBy("block")).applyInArrow(
             _longer_phrases, "block bigint, region bigint, places binary, values binary"), "phrase-counts")

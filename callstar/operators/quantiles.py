@@ -1,30 +1,70 @@
-"""Exact quantiles that scale past one task.
+"""Exact quantiles by narrowing, without sorting or storing the values.
 
 Spark's exact ``percentile`` merges every distinct value into one buffer in
-a single task.  The exact path here first counts rows per distinct value
-(map-side combined, so a hot value costs nothing), range-partitions those
-counts, and only reads the one or two partitions that hold the wanted ranks.
+a single task.  Here an approximate percentile, whose sketches merge in a
+few kilobytes, names two values close below and above the wanted rank, and
+exact counts prove that the rank lies between them.  Both are plain
+aggregates.  They repeat on what lies between until it is small enough to
+read, which one round does for some hundred million values.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callstar.session import saved
+SKETCH_ACCURACY = 10_000
+MARGIN = 2 / SKETCH_ACCURACY  # distance of the two cuts from the wanted rank, as a share of the rows
+READ_VALUES = 100_000  # values between the cuts that the final step reads
 
 
-def _ranks(n: int, probs) -> list[tuple[int, int, float]]:
-    """Zero-based ranks to interpolate between for each probability."""
-    out = []
-    for p in probs:
-        h = p * (n - 1)
-        lo = int(math.floor(h))
-        hi = min(lo + 1, n - 1)
-        out.append((lo, hi, h - lo))
-    return out
+def _at_least(low: float | None) -> Column:
+    return F.lit(True) if low is None else F.col("v") >= low
+
+
+def _at_most(high: float | None) -> Column:
+    return F.lit(True) if high is None else F.col("v") <= high
+
+
+def _neighbours(values: DataFrame, n: int, rank: int) -> tuple[float, float]:
+    """The values at zero-based ``rank`` and the one after it (the last value has itself) in ascending order.
+
+    ``low`` and ``high`` always enclose both; ``below`` rows are smaller than
+    ``low``, ``upto`` are at most ``low``, and ``between`` lie strictly between
+    the two.  A cut is taken only if exact counts allow it, and at least one of
+    the two always is, so a poor sketch costs time but never changes the result.
+    """
+    after = min(rank + 1, n - 1)
+    low = high = None
+    below = upto = 0
+    between = n
+    while between > READ_VALUES:
+        inner = values
+        if low is not None:
+            inner = inner.where(F.col("v") > low)
+        if high is not None:
+            inner = inner.where(F.col("v") < high)
+        shares = [max((rank - upto) / between - MARGIN, 0.0), min((after - upto) / between + MARGIN, 1.0)]
+        a, b = inner.agg(F.percentile_approx("v", shares, SKETCH_ACCURACY)).first()[0]
+        v = F.col("v")
+        below_a, upto_a, below_b, upto_b = inner.agg(
+            F.count_if(v < a), F.count_if(v <= a), F.count_if(v < b), F.count_if(v <= b)
+        ).first()
+        start, end = 0, between
+        if upto + upto_b > after:
+            high, end = b, below_b
+        if upto + below_a <= rank:
+            low, start = a, upto_a
+            below, upto = upto + below_a, upto + upto_a
+        between = max(end - start, 0)
+    near = values.where(_at_least(low) & _at_most(high)).groupBy("v").count().orderBy("v").collect()
+    found, seen = [], below
+    for value, count in near:
+        found += [value for r in (rank, after) if seen <= r < seen + count]
+        seen += count
+    return found[0], found[1]
 
 
 def exact_quantiles(df: DataFrame, column: str, probs) -> tuple[list[float | None], int]:
@@ -33,59 +73,17 @@ def exact_quantiles(df: DataFrame, column: str, probs) -> tuple[list[float | Non
     For sorted values v0..v(n-1) and probability p, with h = p(n-1), the
     result is v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h]), the
     usual "linear" definition.  Returns the values (None when there are no
-    values) and n.
-
-    Values are counted and range-partitioned; only one total per partition
-    reaches the driver (a bounded list), and then the few rows around the
-    wanted ranks.
+    values) and n.  Every step reads ``df`` again, so store it first if its
+    rows are costly to compute.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = values.groupBy("v").agg(F.count("*").alias("c"))
-    ranged = saved(counts.repartitionByRange("v").withColumn("_part", F.spark_partition_id()), "value-counts")
-    totals = sorted(
-        (r["_part"], r["rows"])
-        for r in ranged.groupBy("_part").agg(F.sum("c").alias("rows")).collect()
-    )
-    n = sum(t for _, t in totals)
+    n = values.count()
     if n == 0:
         return [None] * len(probs), 0
-    starts, running = {}, 0
-    for p, t in totals:
-        starts[p] = running
-        running += t
-
-    def part_of(rank: int) -> int:
-        for p, t in totals:
-            if starts[p] <= rank < starts[p] + t:
-                return p
-        raise AssertionError("rank outside the counted values")
-
-    wanted = _ranks(n, probs)
-    ranks = sorted({r for lo, hi, _ in wanted for r in (lo, hi)})
-    need = sorted({part_of(r) for r in ranks})
-    offset = F.element_at(
-        F.create_map(*[x for p in need for x in (F.lit(p), F.lit(starts[p]).cast("long"))]),
-        F.col("_part"),
-    )
-    w = Window.partitionBy("_part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (
-        ranged.where(F.col("_part").isin(need))
-        .withColumn("_end", F.sum("c").over(w) + offset)
-        .withColumn("_start", F.col("_end") - F.col("c"))
-    )
-    hit = F.lit(False)
-    for r in ranks:
-        hit = hit | ((F.col("_start") <= r) & (F.lit(r) < F.col("_end")))
-    rows = cum.where(hit).select("v", "_start", "_end").collect()
-
-    def value_at(rank: int) -> float:
-        for row in rows:
-            if row["_start"] <= rank < row["_end"]:
-                return row["v"]
-        raise AssertionError("rank not found")
-
     out = []
-    for lo, hi, frac in wanted:
-        a, b = value_at(lo), value_at(hi)
+    for p in probs:
+        h = p * (n - 1)
+        a, b = _neighbours(values, n, math.floor(h))
+        frac = h - math.floor(h)
         out.append(a if frac == 0 or a == b else a + frac * (b - a))
     return out, n

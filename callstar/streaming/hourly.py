@@ -11,6 +11,13 @@ own; a record that was read before is not newer and changes nothing.
 Every micro-batch writes two folders that a replay replaces: the versions it
 counted, and what they change per tower and hour.  The hourly table is the
 exact sum of the changes, so it reads no call records.
+
+The versions are merged as they pile up: every eighth batch stores the newest
+version per call id of the last eight batches in one folder, every 64th batch
+that of the last 64, and so on.  A batch therefore reads a few folders however
+many batches came before, replaced versions drop out, and each version is
+rewritten only once per level.  Which folders a batch reads and writes follows
+from its number alone, so a replay repeats exactly the same step.
 """
 
 from __future__ import annotations
@@ -22,9 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 from callstar.functions import exact_money, parse_call_time
 from callstar.streaming.ingest import RECORD_SCHEMA, StreamFolders
 
+MERGED_BATCHES = 8
 _VERSION = "struct<arrived_at: timestamp_ntz, file_name: string, line_no: int>"
 _COUNTED = "struct<tower_id: string, window_start: timestamp_ntz, revenue: decimal(20,6)>"
-COUNTED_SCHEMA = f"call_id string, version {_VERSION}, counted {_COUNTED}, replaced {_COUNTED}, batch_id bigint"
+COUNTED_SCHEMA = f"call_id string, version {_VERSION}, counted {_COUNTED}, replaced {_COUNTED}"
 CHANGE_SCHEMA = (
     "tower_id string, window_start timestamp_ntz, calls bigint, revenue decimal(38,6), revenue_rows bigint, batch_id bigint"
 )
@@ -69,18 +77,44 @@ def hourly_changes(counted: DataFrame) -> DataFrame:
     )
 
 
+def version_folders(batches: int) -> list[str]:
+    """The folders that together hold the counted versions of the first ``batches`` batches.
+
+    Each is named for its first batch and the number of batches merged in it.
+    """
+    size = 1
+    while size * MERGED_BATCHES <= batches:
+        size *= MERGED_BATCHES
+    names, first = [], 0
+    while first < batches:
+        while first + size > batches:
+            size //= MERGED_BATCHES
+        names.append(f"from_{first}_batches_{size}")
+        first += size
+    return names
+
+
+def _versions(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    if not names:
+        return spark.createDataFrame([], COUNTED_SCHEMA)
+    return spark.read.schema(COUNTED_SCHEMA).parquet(*[f"{root}/{name}" for name in names])
+
+
 def count_batch(records: DataFrame, batch_id: int, folders: StreamFolders) -> None:
     """Count one micro-batch; a replay of the same batch id rewrites the same folders."""
     spark = records.sparkSession
     versions, changes = f"{folders.root}/hourly_versions", f"{folders.root}/hourly_changes"
-    if batch_id > 0:
-        before = spark.read.schema(COUNTED_SCHEMA).parquet(versions).where(F.col("batch_id") < batch_id)
-    else:
-        before = spark.createDataFrame([], COUNTED_SCHEMA)
-    here = f"{versions}/batch_id={batch_id}"
-    newly_counted(records, before.select("call_id", "version", "counted")).write.mode("overwrite").parquet(here)
-    stored = spark.read.schema(COUNTED_SCHEMA).parquet(here)
-    hourly_changes(stored).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+    earlier, here = version_folders(batch_id), f"from_{batch_id}_batches_1"
+    before = _versions(spark, versions, earlier).select("call_id", "version", "counted")
+    newly_counted(records, before).write.mode("overwrite").parquet(f"{versions}/{here}")
+    hourly_changes(_versions(spark, versions, [here])).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+    after = version_folders(batch_id + 1)
+    if after[-1] != here:  # this batch completes a group: its folders become one
+        group = [name for name in earlier if name not in after] + [here]
+        newest = _versions(spark, versions, group).groupBy("call_id").agg(
+            F.max("version").alias("version"), F.max_by("counted", "version").alias("counted")
+        )
+        newest.write.mode("overwrite").parquet(f"{versions}/{after[-1]}")
 
 
 def start_hourly(spark: SparkSession, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:

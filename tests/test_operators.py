@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from callstar.operators import quantiles
 from callstar.operators.keys import number_rows
 from callstar.operators.quantiles import exact_quantiles
 
@@ -38,6 +39,27 @@ def test_quantiles_small_and_empty(spark):
     assert e is None and n == 0
 
 
+def test_quantiles_narrowed_in_many_rounds(spark, monkeypatch):
+    # Few values may be read at the end, so that small tables need several rounds of cuts.
+    monkeypatch.setattr(quantiles, "READ_VALUES", 3)
+    rnd = random.Random(5)
+    spread = [rnd.gauss(0, 1000) for _ in range(4000)]
+    cases = {
+        "distinct": spread,
+        "one value holds a third": spread + [12.5] * 2000,
+        "two values": [1.0] * 800 + [2.0] * 200,
+        "equal": [7.0] * 50,
+    }
+    probs = [0.0, 0.5, 0.9999]
+    for name, vals in cases.items():
+        df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(4)
+        edge = [sum(v < 12.5 for v in vals) / (len(vals) - 1)] if 12.5 in vals else []
+        got, n = exact_quantiles(df, "v", probs + edge)
+        assert n == len(vals)
+        for g, p in zip(got, probs + edge):
+            assert math.isclose(g, _linear(vals, p), rel_tol=1e-9, abs_tol=1e-9), (name, p)
+
+
 def test_numbering(spark):
     rows = [(f"k{i % 700:04d}", i % 3) for i in range(2100)] + [(None, 1)]
     df = spark.createDataFrame(rows, "k string, x int").repartition(6)

@@ -120,3 +120,23 @@ def test_parsed_lines_are_not_kept_waiting(spark, sf0001, tmp_out):
     headless = lines.where("line_no > 1").join(known, "file_name", "left_anti").count()
     assert [spark.read.parquet(folders.waiting(i)).count() for i in (1, 2)] == [headless, headless]
     _same(ingest.latest_versions(spark, folders), _expected_latest(lines))
+
+
+def test_hourly_state_is_merged_as_batches_pile_up(spark, tmp_out, monkeypatch):
+    from callstar.streaming import hourly
+
+    assert max(len(hourly.version_folders(n)) for n in range(5000)) <= 7 * 5
+    monkeypatch.setattr(hourly, "MERGED_BATCHES", 2)
+    folders = ingest.StreamFolders(tmp_out)
+    # Made-up records: call "moving" is corrected to a later hour in every batch, each batch adds a call of its own.
+    for batch_id in range(6):
+        rows = [("moving", f"2024-04-01 {10 + batch_id}:00:00", 1.0), (f"own{batch_id}", "2024-04-01 09:00:00", 2.0)]
+        records = spark.createDataFrame(rows, "call_id string, call_timestamp string, revenue_naira double").selectExpr(
+            "*", "'t' AS tower_id", "'f' AS file_name", f"{batch_id} AS line_no", "TIMESTAMP_NTZ'2024-04-02 00:00:00' AS arrived_at")
+        for _ in range(2 if batch_id in (3, 4) else 1):  # replays of a batch that merges and of the one after it
+            hourly.count_batch(records, batch_id, folders)
+    got = sorted((r["window_start"].hour, r["calls"], r["revenue"]) for r in hourly.hourly_table(spark, folders).collect())
+    assert got == [(9, 6, 12.0), (15, 1, 1.0)]
+    assert hourly.version_folders(6) == ["from_0_batches_4", "from_4_batches_2"]
+    kept = spark.read.parquet(*[f"{tmp_out}/hourly_versions/{name}" for name in hourly.version_folders(6)])
+    assert kept.where("call_id = 'moving'").count() == 2

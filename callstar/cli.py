@@ -19,6 +19,7 @@ from callstar.plans import (
     batch,
     daily_load,
     dashboards,
+    deliveries,
     etl,
     feed,
     groups,
@@ -27,6 +28,7 @@ from callstar.plans import (
     overlaps,
     profiling,
     reports,
+    silence,
     warehouse,
     warehouse_update,
 )
@@ -54,6 +56,7 @@ JOBS = {
     "tier-history": history.tier_history_job,
     "tower-peak-load": overlaps.tower_peak_load_job,
     "simultaneous-number-use": overlaps.simultaneous_number_use_job,
+    "silent-towers": silence.silent_towers_job,
     "finance-dashboard": dashboards.finance_dashboard_job,
     "customer-service-dashboard": dashboards.customer_service_dashboard_job,
     "network-operations": dashboards.network_operations_job,
@@ -62,6 +65,8 @@ JOBS = {
     "csv-scan": feed.csv_scan_job,
     "csv-quarantine": feed.csv_quarantine_job,
     "feed-input-check": feed.feed_input_check_job,
+    "line-outcomes": deliveries.line_outcomes_job,
+    "revenue-restatement": deliveries.revenue_restatement_job,
     "landed-upsert": landed.landed_upsert_job,
     "conform-violations": landed.conform_schema_job,
     "landing-table": landed.landing_table_job,

@@ -12,22 +12,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callstar.session import saved
 
 
-def in_meetings(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
+def in_meetings(rows: DataFrame, key: str, member: str, block: int, weight: Column | None = None) -> DataFrame:
     """``rows`` with a ``meeting`` (bigint) in which each two rows of one ``key`` come together.
 
     A key with up to ``block`` rows has one meeting.  A larger one is dealt
     into blocks by a hash of ``member``, and each two blocks have a meeting.
+    Where rows differ much in size, ``weight`` says for how many one counts.
     Rows come sorted by meeting, each meeting in one partition.
     """
+    total = F.count("*") if weight is None else F.sum(weight)
     # Counted before the shuffle; there is at most one large key for every ``block`` rows.
     large = saved(
-        rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > block)
+        rows.groupBy(key).agg(total.alias("_rows")).where(F.col("_rows") > block)
         .select(key, F.ceil(F.col("_rows") / block).alias("_blocks")),
         "large-keys",
     )

@@ -3,8 +3,9 @@
 Each document has a fixed hash of its id.  A source gives the documents with
 the smallest hashes until its budget of words ends; a smaller budget has a
 lower threshold, and a rerun takes the same documents.  Documents that are too
-long for the words left are passed over and later ones are taken, unless one
-of the long ones ends nearer the budget.
+long for the words left are passed over and later ones are taken, unless the
+source ends nearer its budget with the first of the long ones.  Documents
+without words fill no budget and are not taken for it.
 
 The threshold comes from histograms: words are summed by source and hash
 bucket, the bucket in which the budget ends is split again, and the documents
@@ -32,7 +33,7 @@ MAX_COPIES = 2
 _HASH_BITS = 60
 _BUCKET_BITS = 10
 _HASHES = 1 << _HASH_BITS
-# At most this many documents of a source are settled one by one at a time.
+# At most this many documents of a source are settled one by one at a time; the choice is the same for any number.
 SETTLED_DOCUMENTS = 512
 
 
@@ -152,8 +153,8 @@ def _choices(sizes: DataFrame, room: dict[str | None, int]) -> dict[str | None,
     stretches: dict[str | None, list[Stretch]] = {s: [] for s in room}
     settled: dict[str | None, list[int]] = {s: [] for s in room}
     left = dict(room)
-    over: dict[str | None, tuple[int, list[Stretch], list[int]]] = {}  # the choice that ends least above the room
-    open_ = {s: _Open(Stretch(0, _HASHES, 0, (1 << 63) - 1), r) for s, r in room.items() if r > 0}
+    over: dict[str | None, tuple[int, list[Stretch], list[int]]] = {}  # the choice that ends with the first document too long for it
+    open_ = {s: _Open(Stretch(0, _HASHES, 1, (1 << 63) - 1), r) for s, r in room.items() if r > 0}
     while open_:
         settle = _whole_buckets(sizes, open_, stretches)
         open_ = {}
@@ -166,7 +167,7 @@ def _choices(sizes: DataFrame, room: dict[str | None, int]) -> dict[str | None,
                 if size <= words:
                     words -= size
                     settled[source].append(single)
-                elif source not in over or size - words < over[source][0]:
+                elif source not in over:
                     over[source] = (size - words, list(stretches[source]), [*settled[source], single])
             left[source] = words
             if words and among.below < _HASHES:

@@ -25,9 +25,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callstar.llm.meetings import first_reached, in_meetings
 from callstar.llm.shingles import shingle_hasher
 from callstar.llm.tables import documents
 from callstar.operators.components import connected_components
@@ -43,6 +44,8 @@ BASE = 1.001
 # Estimates this many standard errors below the wanted similarity are still confirmed on full sets.
 ERRORS_ALLOWED = 5
 BLOCK_DOCUMENTS = 2000
+# A long document counts once more for each so many shingles, so a block of full sets holds about 64 MB.
+COUNTED_SHINGLES = 4000
 
 _draws = np.random.default_rng(20240229)
 _FACTORS = _draws.integers(0, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
@@ -85,46 +88,10 @@ def _least_estimate(percent: int) -> float:
     return wanted - ERRORS_ALLOWED * float(np.sqrt(wanted * (1 - wanted) / REGISTERS))
 
 
-def _reached(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each of ``n`` members the first member it is linked with, directly or through others.
-
-    ``linked(i, others)`` tells which others member i is linked with; each
-    member is only compared with those not reached yet.
-    """
-    leader = np.full(n, -1)
-    for first in range(n):
-        if leader[first] >= 0:
-            continue
-        leader[first], waiting = first, [first]
-        while waiting:
-            left = np.flatnonzero(leader < 0)
-            if len(left) == 0:
-                return leader
-            member = waiting.pop()
-            found = left[linked(member, left)]
-            leader[found] = first
-            waiting.extend(found.tolist())
-    return leader
-
-
-def _in_blocks(rows: DataFrame, key: str, block: int) -> DataFrame:
-    """``rows`` with a ``meeting`` in which each two rows of one ``key`` come together.
-
-    A key with up to ``block`` rows has one meeting.  A larger one is dealt
-    into blocks, and each two blocks have a meeting.  Keys with one row are
-    left out.  Rows come sorted by meeting, each in one partition.
-    """
-    same = Window.partitionBy(key)
-    counted = rows.withColumn("_rows", F.count("*").over(same)).where("_rows > 1")
-    counted = counted.withColumn("_block", F.floor((F.row_number().over(same.orderBy("leader")) - 1) / block))
-    blocks = F.ceil(F.col("_rows") / block)
-    partners = F.when(blocks == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
-        F.array_remove(F.sequence(F.lit(0).cast("bigint"), blocks - 1), F.col("_block"))
-    )
-    met = counted.withColumn("_partner", F.explode(partners))
-    return met.withColumn(
-        "meeting", F.xxhash64(key, F.least("_block", "_partner"), F.greatest("_block", "_partner"))
-    ).drop("_rows", "_block", "_partner")
+def _company(rows: DataFrame, key: str, block: int, weight: Column | None = None) -> DataFrame:
+    """leader and meeting of the ``rows`` that meet another one of their ``key``; no meeting is larger than two blocks."""
+    met = in_meetings(rows, key, "leader", block, weight)
+    return met.withColumn("_rows", F.count("*").over(Window.partitionBy("meeting"))).where("_rows > 1").select("leader", "meeting")
 
 
 def _meetings(batches) -> Iterator[pa.Table]:
@@ -160,7 +127,7 @@ def _likely_links(percent: int) -> Callable[[list], np.ndarray]:
     def links(sketches: list) -> np.ndarray:
         sizes = np.array([s["n_shingles"] for s in sketches], np.float64)
         values = np.frombuffer(b"".join([s["registers"] for s in sketches]), "<u2").reshape(-1, REGISTERS)
-        return _reached(len(sizes), lambda i, left: estimated_similarity(values[i], sizes[i], values[left], sizes[left]) >= least)
+        return first_reached(len(sizes), lambda i, left: estimated_similarity(values[i], sizes[i], values[left], sizes[left]) >= least)
 
     return links
 
@@ -182,7 +149,7 @@ def _confirmed_links(percent: int) -> Callable[[list], np.ndarray]:
                 found[at] = 100 * common >= percent * (sizes[i] + sizes[j] - common)
             return found
 
-        return _reached(len(sets), linked)
+        return first_reached(len(sets), linked)
 
     return links
 
@@ -215,7 +182,7 @@ def _families(classes: DataFrame, percent: int, block: int) -> DataFrame:
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * size + 1, F.lit(size)))
     )
-    met = _in_blocks(classes.select("leader", F.explode(bands).alias("band")), "band", block).select("leader", "meeting")
+    met = _company(classes.select("leader", F.explode(bands).alias("band")), "band", block)
     sketches = classes.select("leader", F.struct("n_shingles", "registers").alias("sketch"))
     rows = met.join(sketches, "leader").repartition("meeting").sortWithinPartitions("meeting")
     links = _likely_links(percent)
@@ -238,20 +205,24 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     classes = saved(filled.groupBy("digest").agg(
         F.min("doc_id").alias("leader"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"),
     ), "sketch-classes")
-    families = _families(classes, percent, block)
+    # Stored, so that Spark knows how many there are and chooses the join with the texts by it.
+    families = saved(_families(classes, percent, block), "families")
 
     def sets(batches):
         hasher = shingle_hasher(shingle_words)
         for batch in batches:
             found = [hasher.shingles(t).astype("<u8").tobytes() for t in batch.column("text").to_pylist()]
+            sizes = pa.array([len(s) // 8 for s in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("leader"), batch.column("family"), pa.array(found, pa.binary())], names=["leader", "family", "shingles"]
+                [batch.column("leader"), batch.column("family"), sizes, pa.array(found, pa.binary())],
+                names=["leader", "family", "n_shingles", "shingles"],
             )
 
-    texts = docs.select(F.col("doc_id").alias("leader"), "text").join(families.hint("shuffle_hash"), "leader")
+    texts = docs.select(F.col("doc_id").alias("leader"), "text").join(families, "leader")
     members = saved(texts.select("leader", "family", "text").mapInArrow(
-        sets, "leader bigint, family bigint, shingles binary"), "family-sets")
-    met = _in_blocks(members.select("leader", "family"), "family", block).select("leader", "meeting")
+        sets, "leader bigint, family bigint, n_shingles bigint, shingles binary"), "family-sets")
+    weight = 1 + F.floor(F.col("n_shingles") / COUNTED_SHINGLES)
+    met = _company(members.select("leader", "family", "n_shingles"), "family", block, weight)
     rows = met.join(members.select("leader", "shingles"), "leader").repartition("meeting").sortWithinPartitions("meeting")
     links = _confirmed_links(percent)
     confirmed = rows.mapInArrow(lambda batches: _links(_meetings(batches), links, "shingles"), "a bigint, b bigint")

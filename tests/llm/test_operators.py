@@ -160,10 +160,10 @@ def test_mix_meets_targets(spark):
     assert mixing.target_sizes({"a": 100, "b": 100, None: 10}) == {"a": 200.0, None: 20.0, "b": 95.0}
 
 
-@pytest.mark.parametrize("at_once", [512, 2])
+@pytest.mark.parametrize("at_once", [512, 2, 1])
 def test_mix_fills_past_long_documents(spark, monkeypatch, at_once):
     monkeypatch.setattr(mixing, "SETTLED_DOCUMENTS", at_once)
-    lengths = [900, 3, 5, 400, 8, 250, 1, 120, 30, 60]
+    lengths = [900, 3, 5, 400, 8, 250, 1, 120, 30, 60, 0]
     rows = [(100 * s + i, "w " * n, f"s{s}") for s in range(12) for i, n in enumerate(lengths)]
     sizes = mixing._sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     plan = {b.source: b for b in mixing.budgets(sizes)}
@@ -172,14 +172,14 @@ def test_mix_fills_past_long_documents(spark, monkeypatch, at_once):
         given.setdefault(r["source"], []).append((r["size"], r["_copies"] - plan[r["source"]].copies))
     for source, budget in plan.items():
         room = left = int(budget.target - budget.copies * budget.source_size)
-        ends = []  # how far from the target each choice of documents in hash order ends
-        for size, _ in given[source]:
-            if size <= left:
-                left -= size
-            elif at_once > len(lengths) or not ends:
-                ends.append(size - left)
-        off = abs(room - sum(size * more for size, more in given[source]))
-        assert off <= min([left, *ends])
+        fits, up_to_long = [], None
+        for size, _ in given[source]:  # in hash order
+            if size > left and up_to_long is None:
+                up_to_long = (size - left, [*fits, size])
+            fits += [size] if 0 < size <= left else []
+            left -= size if size <= left else 0
+        want = up_to_long[1] if up_to_long and up_to_long[0] < left else fits
+        assert [size for size, more in given[source] if more] == (want if room else [])
 
 
 def _turn(conv, texts):

@@ -77,6 +77,24 @@ def raw_table(spark: SparkSession, folders: LoadFolders) -> DataFrame:
     return committed(spark, folders, folders.raw, RAW_SCHEMA).drop("load_id")
 
 
+def log_entries(new_files: DataFrame, batch: DataFrame, records: DataFrame, bad: DataFrame) -> DataFrame:
+    """One log row per new file, in one partition, so that all entries of a load appear at once.
+
+    Only the finished rows are brought together; the lines are counted where they are.
+    """
+    headers = feed.file_headers(batch).select("file_name", (F.size("missing_columns") == 0).alias("_ok"))
+    rows = records.groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
+    held = bad.groupBy("file_name").agg(F.count("*").alias("lines_quarantined"))
+    entries = new_files.join(headers, "file_name", "left").join(rows, "file_name", "left").join(held, "file_name", "left")
+    return entries.select(
+        "file_name",
+        "arrived_at",
+        F.when(F.coalesce(F.col("_ok"), F.lit(False)), "loaded").otherwise("rejected").alias("status"),
+        F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce(F.col("lines_quarantined"), F.lit(0)).cast("bigint").alias("lines_quarantined"),
+    ).repartition(1)
+
+
 def run_load(lines: DataFrame, folders: LoadFolders, run_time: dt.datetime) -> int:
     """Load every file that arrived by ``run_time`` and is not logged yet.
 
@@ -99,17 +117,7 @@ def run_load(lines: DataFrame, folders: LoadFolders, run_time: dt.datetime) -> i
     target = f"load_id={load_id}"
     records.write.mode("overwrite").parquet(f"{folders.raw}/{target}")
     bad.write.mode("overwrite").parquet(f"{folders.quarantine}/{target}")
-    headers = feed.file_headers(batch).select("file_name", (F.size("missing_columns") == 0).alias("_ok"))
-    rows = records.groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
-    held = bad.groupBy("file_name").agg(F.count("*").alias("lines_quarantined"))
-    entries = new_files.join(headers, "file_name", "left").join(rows, "file_name", "left").join(held, "file_name", "left")
-    entries.select(
-        "file_name",
-        "arrived_at",
-        F.when(F.coalesce(F.col("_ok"), F.lit(False)), "loaded").otherwise("rejected").alias("status"),
-        F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce(F.col("lines_quarantined"), F.lit(0)).cast("bigint").alias("lines_quarantined"),
-    ).coalesce(1).write.mode("overwrite").parquet(f"{folders.log}/{target}")  # one file, so all entries appear at once
+    log_entries(new_files, batch, records, bad).write.mode("overwrite").parquet(f"{folders.log}/{target}")
     n = new_files.count()
     batch.unpersist()
     new_files.unpersist()

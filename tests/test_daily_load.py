@@ -45,3 +45,14 @@ def test_stop_midway_then_resume(spark, sf0001, tmp_out):
     ]).write.parquet(os.path.join(folders.raw, "load_id=1"))
     daily_load.run_load(lines, folders, last + dt.timedelta(days=1))
     _check(spark, lines, folders)
+
+
+def test_only_finished_log_entries_are_brought_together(spark, sf0001, tmp_out, monkeypatch):
+    lines = spark.read.parquet(f"{sf0001}/cdr_feed_lines.parquet")
+    together = []
+    frame = type(lines)
+    monkeypatch.setattr(frame, "coalesce", lambda df, parts: together.append(parts) or df)
+    folders = daily_load.LoadFolders(os.path.join(tmp_out, "load"))
+    daily_load.run_load(lines, folders, lines.agg(F.max("arrived_at")).first()[0])
+    assert together == []  # would run the counting of all lines in one task
+    assert len([name for name in os.listdir(f"{folders.log}/load_id=1") if name.endswith(".parquet")]) == 1

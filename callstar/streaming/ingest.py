@@ -84,14 +84,13 @@ def process_batch(lines: DataFrame, batch_id: int, folders: StreamFolders) -> No
     body = lines.where(F.col("line_no") > 1)
     if batch_id > 0:
         body = body.unionByName(spark.read.schema(LINE_SCHEMA).parquet(folders.waiting(batch_id - 1)))
-    known = headers.select("file_name").distinct()
+    known = headers.select("file_name")
+    # The stored headers are few, so Spark sends them to the lines and no line is shuffled.
     ready = body.join(known, "file_name", "left_semi")
     body.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(folders.waiting(batch_id))
-    candidate = ready.unionByName(headers.join(ready.select("file_name").distinct(), "file_name", "left_semi")).persist()
-    records = feed.parsed_records(candidate, keep=("arrived_at",))
+    records = feed.parsed_records(ready, keep=("arrived_at",), header_lines=headers)
     _write(records.withColumn("batch_id", F.lit(batch_id)), folders.records, batch_id)
-    _write(feed.quarantined_lines(candidate).withColumn("batch_id", F.lit(batch_id)), folders.quarantine, batch_id)
-    candidate.unpersist()
+    _write(feed.quarantined_lines(ready, header_lines=headers).withColumn("batch_id", F.lit(batch_id)), folders.quarantine, batch_id)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, folders: StreamFolders, file_glob: str | None = None,

@@ -140,3 +140,12 @@ def test_hourly_state_is_merged_as_batches_pile_up(spark, tmp_out, monkeypatch):
     assert hourly.version_folders(6) == ["from_0_batches_4", "from_4_batches_2"]
     kept = spark.read.parquet(*[f"{tmp_out}/hourly_versions/{name}" for name in hourly.version_folders(6)])
     assert kept.where("call_id = 'moving'").count() == 2
+
+
+def test_lines_are_parsed_where_they_are_read(spark, sf0001, tmp_out, monkeypatch):
+    lines = spark.read.parquet(f"{sf0001}/cdr_feed_lines.parquet")
+    folders, written, write = ingest.StreamFolders(tmp_out), {}, ingest._write
+    monkeypatch.setattr(ingest, "_write", lambda df, path, batch_id: written.update({path: df}) or write(df, path, batch_id))
+    ingest.process_batch(lines, 0, folders)
+    for path in (folders.records, folders.quarantine):
+        assert "hashpartitioning" not in written[path]._jdf.queryExecution().executedPlan().toString()

@@ -2,9 +2,10 @@
 
 1. Texts become blocks: the words of a few million words of one language as
    numbers, with a mark wherever punctuation or a document ends.
-2. Words are ranked by frequency over all blocks.  A pair of neighbours is a
-   place in a huge table of rank by rank.  Its tiles near the origin, where
-   the frequent words are, are counted by direct address; pairs of the other,
+2. Words are ranked by frequency over all blocks, one language after the
+   other.  A pair of neighbours is a place in a huge table of rank by rank, and
+   a language fills one square of it.  The square's first tiles, where the
+   frequent words are, are counted by direct address; pairs of the other,
    sparse tiles are sorted and counted in runs.
 3. Frequent pairs are ranked in turn, and the same counting of ranked phrase
    by following word finds the frequent phrases of three words, and so on.
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,12 +37,14 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP_PHRASES = 2000
 BLOCK_WORDS = 2_000_000
-# Tiles of 256 by 256 ranks; those of the first 1,024 rows and columns may be counted by direct address.
+# Tiles of 256 by 256 ranks; a language's first 1,024 rows and columns of them may be counted by direct address.
 TILE = 256
 TILED_RANKS = 1024 * TILE
 # Counts are stored and sent by region of 2,048 by 2,048 ranks, and so many rows of one are summed at a time.
 REGION = 2048
 MERGED_ROWS = 64
+# A language's frequent words are sent to its blocks in lists of at most so many.
+LISTED_WORDS = 1 << 18
 
 BREAK = 0
 # A-Z to lower case, tab to a space, and every mark that ends a piece to a line feed.
@@ -126,6 +130,9 @@ def word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
 def pair_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two columns of ranks (below 2**31), and how often each occurs."""
     side = TILED_RANKS // TILE
+    # The ranks of one language begin anywhere; its tiles are counted from there.
+    first_left, first_right = (int(ranks.min()) // TILE * TILE if len(ranks) else 0 for ranks in (left, right))
+    left, right = left - first_left, right - first_right
     near = (left < TILED_RANKS) & (right < TILED_RANKS)
     tile = (left[near] // TILE) * side + right[near] // TILE
     in_tile = np.bincount(tile, minlength=side * side)
@@ -143,7 +150,7 @@ def pair_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     dense_left, dense_right = of_tile // side * TILE + met // TILE % TILE, of_tile % side * TILE + met % TILE
     pairs, uses = np.unique((left[~addressed] << 32) | right[~addressed], return_counts=True)
     return (
-        np.concatenate([dense_left, pairs >> 32]), np.concatenate([dense_right, pairs & 0xFFFFFFFF]),
+        np.concatenate([dense_left, pairs >> 32]) + first_left, np.concatenate([dense_right, pairs & 0xFFFFFFFF]) + first_right,
         np.concatenate([counters[met], uses]),
     )
 
@@ -221,10 +228,10 @@ def _known_in_blocks(partial: DataFrame, ranked: DataFrame, length: int) -> Data
         for batch in batches:
             for row in batch.to_pylist():
                 known, own = np.cumsum(_unpack(row["known"])), np.cumsum(_unpack(row["places"]))
-                known, at, _ = np.intersect1d(known, own, assume_unique=True, return_indices=True)
+                at = np.flatnonzero(own[np.minimum(np.searchsorted(own, known), len(own) - 1)] == known)
                 yield pa.RecordBatch.from_pydict({
                     "block": [row["block"]], "length": pa.array([length], pa.int32()), "region": [row["region"]],
-                    "places": [_pack(np.diff(known, prepend=0))], "values": [_pack(_unpack(row["ranks"])[at])]})
+                    "places": [_pack(np.diff(known[at], prepend=0))], "values": [_pack(_unpack(row["ranks"])[at])]})
 
     region = F.shiftleft(F.floor(F.col("left") / REGION), 32) + F.floor(F.col("right") / REGION)
     regions = ranked.groupBy(region.alias("region")).applyInArrow(packed, "region bigint, places binary, values binary")
@@ -243,12 +250,23 @@ def _looked_up(keys: np.ndarray, known: np.ndarray, ranks: np.ndarray) -> np.nda
     return np.where(known[at] == keys, ranks[at], -1)
 
 
-def _packed_words(key: tuple, rows: pa.Table) -> pa.Table:
-    """The frequent words of one block: their numbers in the block and their ranks."""
-    number, rank = rows["number"].to_numpy(), rows["rank"].to_numpy()
-    order = np.argsort(number)
-    return pa.table({"block": [key[0].as_py()], "length": pa.array([1], pa.int32()), "region": [0],
-                     "places": [_pack(np.diff(number[order], prepend=0))], "values": [_pack(rank[order])]})
+def _words_in_blocks(blocks: DataFrame, words: DataFrame) -> DataFrame:
+    """The frequent words of each block: their numbers in the block and their ranks."""
+
+    def matched(key: tuple, rows: pa.Table) -> pa.Table:
+        numbers, ranks = [], []
+        for own, known, known_ranks in zip(*(rows[c] for c in ("words", "known", "ranks"))):
+            at = pc.index_in(own.values, value_set=known.values)
+            numbers.append(np.flatnonzero(at.is_valid()) + 1)
+            ranks.append(known_ranks.values.take(at.drop_null()).to_numpy())
+        number, rank = np.concatenate(numbers), np.concatenate(ranks)
+        order = np.argsort(number)
+        return pa.table({"block": [key[0].as_py()], "length": pa.array([1], pa.int32()), "region": [0],
+                         "places": [_pack(np.diff(number[order], prepend=0))], "values": [_pack(rank[order])]})
+
+    lists = words.groupBy("lang", F.floor(F.col("rank") / LISTED_WORDS)).agg(F.collect_list(F.struct("phrase", "rank")).alias("_w"))
+    lists = saved(lists.select("lang", F.col("_w.phrase").alias("known"), F.col("_w.rank").alias("ranks")), "word-lists")
+    return blocks.select("block", "lang", "words").join(lists, "lang").groupBy("block").applyInArrow(matched, KNOWN_SCHEMA)
 
 
 def _longer_phrases(key: tuple, blocks: pa.Table, known: pa.Table) -> pa.Table:
@@ -282,9 +300,9 @@ def _longer_phrases(key: tuple, blocks: pa.Table, known: pa.Table) -> pa.Table:
         "places": pa.array(packed["places"], pa.binary()), "values": pa.array(packed["values"], pa.binary())})
 
 
-def _ranked(counts: DataFrame, *keys: str) -> DataFrame:
-    """``counts`` with ``rank``: 0 for the highest n."""
-    return number_rows(counts, [F.desc("n"), *keys], "rank").withColumn("rank", F.col("rank") - 1)
+def _ranked(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``rank``: from 0 on, language by language, each with its highest n first."""
+    return number_rows(counts, ["lang", F.desc("n"), "phrase"], "rank").withColumn("rank", F.col("rank") - 1)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
@@ -295,23 +313,22 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     """
     blocks = saved(word_blocks(docs, block_words), "word-blocks")
     pairs = F.arrays_zip("words", "counts")
-    in_blocks = blocks.select("block", "lang", F.posexplode(pairs).alias("at", "word")).select(
-        "block", "lang", (F.col("at") + 1).cast("bigint").alias("number"), F.col("word.words").alias("phrase"), F.col("word.counts").alias("uses"))
+    in_blocks = blocks.select("lang", F.explode(pairs).alias("word")).select(
+        "lang", F.col("word.words").alias("phrase"), F.col("word.counts").alias("uses"))
     counted = saved(in_blocks.groupBy("lang", "phrase").agg(F.sum("uses").alias("n")), "word-counts")
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = saved(_ranked(counted.where(F.col("n") >= min_count), "lang", "phrase"), "ranked-words")
+    words = saved(_ranked(counted.where(F.col("n") >= min_count)), "ranked-words")
     last_words = words.select(F.col("rank").alias("right"), F.col("phrase").alias("_last"))
     found = [words]
-    known = saved(in_blocks.join(words.select("lang", "phrase", "rank"), ["lang", "phrase"]).select("block", "number", "rank")
-                  .groupBy("block").applyInArrow(_packed_words, KNOWN_SCHEMA), "words-in-blocks")
+    known = saved(_words_in_blocks(blocks, words), "words-in-blocks")
     sequences, n_blocks = blocks.select("block", "sequence").groupBy("block"), blocks.count()
     for length in range(2, max_words + 1):
         partial = saved(sequences.cogroup(known.groupBy("block")).applyInArrow(
             _longer_phrases, "block bigint, region bigint, places binary, values binary"), "phrase-counts")
-        longer = _ranked(pair_totals(partial, n_blocks, min_count), "left", "right")
+        longer = saved(pair_totals(partial, n_blocks, min_count), "pair-totals")
         shorter = found[-1].select(F.col("rank").alias("left"), "lang", "phrase")
-        longer = saved(longer.join(shorter, "left").join(last_words, "right").select(
-            "lang", F.concat_ws(" ", "phrase", "_last").alias("phrase"), "left", "right", "n", "rank"), "ranked-phrases")
+        longer = saved(_ranked(longer.join(shorter, "left").join(last_words, "right").select(
+            "lang", F.concat_ws(" ", "phrase", "_last").alias("phrase"), "left", "right", "n")), "ranked-phrases")
         if longer.isEmpty():
             break
         found.append(longer)

@@ -74,3 +74,8 @@ def test_no_phrases(spark):
     schema = "lang string, text string"
     for rows in ([], [("aa", None)], [("aa", "a b")]):
         assert collocations.collocations(spark.createDataFrame(rows, schema)).count() == 0
+
+
+def test_languages_are_ranked_one_after_the_other(spark):
+    counts = spark.createDataFrame([("aa", "x", 5), ("bb", "y", 9), ("aa", "z", 7), ("bb", "w", 1)], "lang string, phrase string, n long")
+    assert [r["phrase"] for r in collocations._ranked(counts).orderBy("rank").collect()] == ["z", "x", "y", "w"]

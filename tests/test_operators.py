@@ -68,3 +68,19 @@ def test_numbering(spark):
     assert [g[0] for g in got] == list(range(1, len(rows) + 1))
     keys = [(g[1], g[2]) for g in got]
     assert keys == sorted(keys)
+
+
+def test_keeping_numbers_computes_the_rows_once(spark):
+    from callstar.operators.keys import keep_numbers
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        seen.add(1)
+        return name
+
+    rows = spark.range(4).select(F.udf(counted, "string").asNondeterministic()(F.col("id").cast("string")).alias("name"))
+    numbered = spark.createDataFrame([("2", 1)], "name string, sk long")
+    got = {r["name"]: r["sk"] for r in keep_numbers(rows, numbered, ["name"], "sk").collect()}
+    assert got == {"2": 1, "0": 2, "1": 3, "3": 4}
+    assert seen.value == 4

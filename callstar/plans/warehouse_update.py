@@ -34,7 +34,7 @@ from callstar.plans.warehouse import (
     publish_star,
     write_fact_layout,
 )
-from callstar.session import saved, scratch_path
+from callstar.session import saved, scratch_path, stored
 from callstar.sources.tables import read_feed_lines, read_landed
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ LANDED_TABLE = "cdr_landed_current"
 
 
 class Changes(NamedTuple):
-    """Landed rows that a merge takes away, and those it puts in their place."""
+    """Ids and times of the landed rows that a merge takes away, and the rows it puts in their place."""
 
     gone: DataFrame
     new: DataFrame
@@ -68,7 +68,9 @@ def changed_rows(current: DataFrame, updates: DataFrame) -> Changes:
         updates.select("call_id", content.alias("_content"), F.lit(0).alias("_old")))
     same = F.count_if(F.col("_old") == 1) == F.count_if(F.col("_old") == 0)
     changed = saved(both.groupBy("call_id", "_content").agg((~same).alias("_differs")).where("_differs").select("call_id").distinct(), "changed-ids")
-    return Changes(delivered.join(changed, "call_id", "left_semi"), updates.join(changed, "call_id", "left_semi"))
+    gone = current.select("call_id", "call_timestamp").join(changed, "call_id", "left_semi")
+    # Stored, because the days, the facts that stay and the new facts are all told from them.
+    return Changes(saved(gone, "replaced-calls"), saved(updates.join(changed, "call_id", "left_semi"), "changed-calls"))
 
 
 def updated_dimension(name: str, calls: DataFrame) -> DataFrame:
@@ -76,28 +78,28 @@ def updated_dimension(name: str, calls: DataFrame) -> DataFrame:
 
     A member without calls left stays, with totals of 0.
     """
-    dimension, stored = DIMENSIONS[name], calls.sparkSession.table(name)
+    dimension, before = DIMENSIONS[name], calls.sparkSession.table(name)
     natural = list(dimension.natural)
-    rows = keep_numbers(dimension.members(calls), stored.select(dimension.key, *natural), natural, dimension.key)
+    rows = keep_numbers(dimension.members(calls), before.select(dimension.key, *natural), natural, dimension.key)
     totals = [c for c, kind in rows.dtypes if kind == "bigint" and c != dimension.key]
     rows = rows.fillna(0, totals)
     if name == "dim.tower":
         rows = rows.fillna("Active", ["tower_status"])
     if name == "dim.customer":
-        known = stored.select(dimension.key, "effective_date", "created_date")
+        known = before.select(dimension.key, "effective_date", "created_date")
         rows = rows.fillna("Basic", ["customer_type"]).join(known, dimension.key, "left").withColumns({
             "effective_date": F.coalesce("effective_date", F.current_date()), "expiry_date": F.lit(OPEN_END_DATE),
             "is_current": F.lit(True), "created_date": F.coalesce("created_date", F.current_timestamp())})
-    return saved(rows.select(stored.columns), name)
+    return rows.select(before.columns)
 
 
 def updated_facts(changes: Changes, days: list[int], dimensions: dict[str, DataFrame], calendar: Calendar) -> DataFrame:
     """All facts of ``days`` after the changes; new ones are numbered after the highest."""
-    stored = changes.new.sparkSession.table(FACT)
-    stay = stored.where(F.col("date_sk").isin(days)).join(changes.gone.select("call_id").distinct(), "call_id", "left_anti")
+    before = changes.new.sparkSession.table(FACT)
+    stay = before.where(F.col("date_sk").isin(days)).join(changes.gone.select("call_id").distinct(), "call_id", "left_anti")
     lookups = {key: dimensions[f"dim.{attr}"] for key, (attr, _, _) in LOOKUPS.items()}
     new = saved(fact_rows_with_keys(changes.new, lookups, calendar).select(FACT_COLUMNS[1:]), "new-facts")
-    highest = stored.agg(F.max("call_sk")).first()[0] or 0
+    highest = before.agg(F.max("call_sk")).first()[0] or 0
     numbered = number_rows(new, fact_order(), "call_sk").withColumn("call_sk", F.col("call_sk") + F.lit(highest))
     return saved(stay.select(FACT_COLUMNS).unionByName(numbered.select(FACT_COLUMNS)), "updated-days")
 
@@ -123,17 +125,18 @@ def update_warehouse(lines: DataFrame, landed_table: str = LANDED_TABLE, calenda
     if changes.new.isEmpty():
         log.info("the deliveries change nothing")
         return []
-    merged = saved(landed.merge_landed(current, updates), "merged-landed")
-    dimensions = {name: updated_dimension(name, merged) for name in DIMENSIONS}
+    # Written where the tables will find them, so that publishing copies nothing.
+    folders = {name: scratch_path(spark, name) for name in (*DIMENSIONS, landed_table)}
+    merged = stored(landed.merge_landed(current, updates), folders[landed_table])
+    dimensions = {name: stored(updated_dimension(name, merged), folders[name]) for name in DIMENSIONS}
     facts = updated_facts(changes, days, dimensions, calendar)
     untouched = spark.table(FACT).where(~F.col("date_sk").isin(days)).select(FACT_COLUMNS)
     audit(untouched.unionByName(facts), dimensions)
     folder = scratch_path(spark, FACT)
     write_fact_layout(facts.repartitionByRange("date_sk", "customer_sk"), folder)
     point_days(spark, FACT, folder, days)
-    for name, rows in dimensions.items():
-        landed.publish_table(spark, rows, name, scratch_path(spark, name))
-    landed.publish_table(spark, merged, landed_table, scratch_path(spark, landed_table))
+    for name, place in folders.items():
+        landed.point_table(spark, name, place)
     return days
 
 

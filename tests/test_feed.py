@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callstar.plans import feed as feed_jobs
 from callstar.plans import feed_sql
+from callstar.schema import RAW_NAMES
 from callstar.sources import feed
 from tests.compare import assert_same
 
@@ -64,3 +65,20 @@ def test_scan_and_quarantine_partition_lines(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/cdr_feed_lines.parquet")
     body = feed.classified_lines(lines).where(~F.col("is_empty")).count()
     assert feed.parsed_records(lines).count() + feed.quarantined_lines(lines).count() == body
+
+
+def test_lines_are_not_shuffled_to_meet_their_headers(spark, tmp_out):
+    # Made-up deliveries: ten files of 2,000 lines.
+    place = F.floor(F.col("id") / 10).cast("int") + 1
+    text = F.when(place == 1, ",".join(RAW_NAMES)).otherwise(F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit("," * (len(RAW_NAMES) - 1))))
+    spark.range(20_000).select(F.concat(F.lit("f"), F.col("id") % 10).alias("file_name"), place.alias("line_no"), text.alias("line")).write.parquet(f"{tmp_out}/lines")
+    lines, name = spark.read.parquet(f"{tmp_out}/lines"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "100k")  # less than the lines take, more than their headers
+    try:
+        records, rejected = feed.parsed_records(lines), feed.quarantined_lines(lines)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (records, rejected)]
+    finally:
+        spark.conf.set(name, before)
+    assert all("BroadcastHashJoin" in plan and "hashpartitioning" not in plan for plan in plans)
+    assert (records.count(), rejected.count()) == (19_990, 0)
